@@ -95,10 +95,10 @@ def category_code_table(sources: dict[str, tuple[DataFrame, str]]) -> DataFrame:
 def fit_category_codes(account: DataFrame, district: DataFrame, max_literal: int = MAX_LITERAL_CODES) -> CategoryCodes:
     """Fit codes for ``frequency`` (account table) and ``region`` (district table)."""
     table = category_code_table({"frequency": (account, "frequency"), "region": (district, "region")})
-    table = table.cache()
-    if table.count() <= max_literal:
+    rows = table.limit(max_literal + 1).collect()
+    if len(rows) <= max_literal:
         literal: dict[str, dict[str, int]] = {}
-        for row in table.collect():
+        for row in rows:
             literal.setdefault(row["column_name"], {})[row["value"]] = row["code"]
         return CategoryCodes(table, literal)
     return CategoryCodes(table, None)
