@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loanscope.operators import cleaning, explore, features
-from loanscope.plans.common import bank
+from loanscope.plans.common import bank, materialize
 from loanscope.sources.bank import BANK_TABLES
 
 CROSSTAB_FLAGS = ["has_disponent", "has_card", "negative_balance"]
@@ -61,7 +61,7 @@ def class_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    train = _training(spark, data_dir)
+    train = materialize(_training(spark, data_dir))
     return explore.correlation_matrix(train, [c for c in train.columns if c != "loan_id"])
 
 
@@ -98,4 +98,4 @@ def category_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pair_density(spark: SparkSession, data_dir: str) -> DataFrame:
-    return explore.pair_density(_training(spark, data_dir), "avg_balance", "min_balance", 20)
+    return explore.pair_density(materialize(_training(spark, data_dir)), "avg_balance", "min_balance", 20)
