@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanscope.session import output_root, run_stamp
+from loanscope.session import materialize, output_root, run_stamp
+
+__all__ = ["bank", "materialize", "save"]
 from loanscope.sources.bank import BankTables, load_bank_tables
 from loanscope.sources.features import write_feature_table
 
@@ -25,14 +27,3 @@ def save(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
     write_feature_table(df, path)
     return spark.read.parquet(path)
 
-
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once for jobs that read it several times.
-
-    With a checkpoint directory (the cluster's shared folder) the rows are
-    written there and the lineage is cut, so a lost executor does not force
-    recomputing the whole preparation; otherwise they are cached.
-    """
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df.cache()

@@ -51,3 +51,16 @@ def run_stamp() -> str:
     """A unique, sortable run id: day, time and a random suffix."""
     now = _dt.datetime.now(_dt.timezone.utc)
     return now.strftime("%d_%H-%M-%S") + "-" + uuid.uuid4().hex[:8]
+
+
+def materialize(df):
+    """Compute ``df`` once for work that reads it several times.
+
+    With a checkpoint directory (the cluster's shared folder) the rows are
+    written there and the lineage is cut, so later plans stay small and a
+    lost executor does not force recomputing upstream steps; otherwise the
+    rows are cached.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df.cache()
