@@ -227,10 +227,11 @@ def primary_owner(owners: DataFrame) -> DataFrame:
     )
 
 
-def clean_transactions(trans: DataFrame) -> DataFrame:
+def clean_transactions(trans: DataFrame, deduplicate: bool = True) -> DataFrame:
     """Distinct transaction rows with null blanks, short category names,
-    signed amounts and real dates; ``bank`` is dropped."""
-    t = trans.distinct()
+    signed amounts and real dates; ``bank`` is dropped.  A caller that has
+    already removed repeated rows (such as a stream) passes ``deduplicate=False``."""
+    t = trans.distinct() if deduplicate else trans
     type_ = recode(blank_to_null(F.col("type")), TYPE_CODES)
     operation = recode(F.coalesce(blank_to_null(F.col("operation")), F.lit("Interest")), OPERATION_CODES)
     k_symbol = recode(F.coalesce(blank_to_null(F.col("k_symbol")), F.lit("None")), K_SYMBOL_CODES)
