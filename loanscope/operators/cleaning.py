@@ -181,8 +181,9 @@ def prepare_accounts(account: DataFrame, codes: CategoryCodes | None = None) ->
 
 
 def prepare_loans(loan: DataFrame) -> DataFrame:
-    """Distinct loan rows with a real loan date; status stays 1, -1 or null."""
-    return loan.distinct().select(
+    """Distinct loan rows with a real loan date; status stays 1, -1 or null.
+    Rows sharing a ``loan_id`` are re-deliveries of one loan."""
+    return loan.dropDuplicates(["loan_id"]).select(
         "loan_id",
         "account_id",
         yymmdd_to_date(F.col("date")).alias("loan_date"),
@@ -229,9 +230,14 @@ def primary_owner(owners: DataFrame) -> DataFrame:
 
 def clean_transactions(trans: DataFrame, deduplicate: bool = True) -> DataFrame:
     """Distinct transaction rows with null blanks, short category names,
-    signed amounts and real dates; ``bank`` is dropped.  A caller that has
-    already removed repeated rows (such as a stream) passes ``deduplicate=False``."""
-    t = trans.distinct() if deduplicate else trans
+    signed amounts and real dates; ``bank`` is dropped.
+
+    Rows sharing a ``trans_id`` are re-deliveries of one transaction, so
+    repeats are removed on that key alone: the shuffle moves only the
+    columns later steps use, and copies are combined map-side.  A caller
+    that has already removed repeats (such as a stream) passes
+    ``deduplicate=False``."""
+    t = trans.dropDuplicates(["trans_id"]) if deduplicate else trans
     type_ = recode(blank_to_null(F.col("type")), TYPE_CODES)
     operation = recode(F.coalesce(blank_to_null(F.col("operation")), F.lit("Interest")), OPERATION_CODES)
     k_symbol = recode(F.coalesce(blank_to_null(F.col("k_symbol")), F.lit("None")), K_SYMBOL_CODES)

@@ -19,6 +19,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanscope.operators.models import run_parallel
 from loanscope.operators.sampling import hash_ranks
 from loanscope.operators.scaling import fit_standardizer
 
@@ -112,21 +113,32 @@ def kmeans(points: DataFrame, k: int = 3, seed: int = 0, starts: int = 3, max_it
     return out, sorted_centres, float(inertia)
 
 
-def elbow_curve(points: DataFrame, ks=range(1, 10), seed: int = 0) -> list[tuple[int, float]]:
-    """Inertia for each k; k = 1 is exact: n times the summed population variances."""
-    out = []
+def _best_cost(points: DataFrame, k: int, seed: int, starts: int, max_iter: int = 50) -> float:
+    vec = points.withColumn("fv", array_to_vector(F.array("comp1", "comp2")))
+    costs = [KMeans(k=k, seed=s, maxIter=max_iter, tol=0.0, featuresCol="fv").fit(vec).summary.trainingCost
+             for s in range(seed, seed + starts)]
+    return float(min(costs))
+
+
+def elbow_curve(points: DataFrame, ks=range(1, 10), seed: int = 0, starts: int = 3) -> list[tuple[int, float]]:
+    """Inertia for each k; k = 1 is exact: n times the summed population variances.
+
+    For k > 1 the cost is MLlib's, whose final centres are the means of their
+    rows, so it never exceeds the k = 1 value.  The k values are fitted
+    concurrently.
+    """
     n, v1, v2 = points.agg(F.count(F.lit(1)), F.var_pop("comp1"), F.var_pop("comp2")).first()
     base = float(n * ((v1 or 0.0) + (v2 or 0.0))) if n else 0.0
     distinct = points.select("comp1", "comp2").distinct().count()
-    for k in ks:
+
+    def one(k: int) -> tuple[int, float]:
         if k == 1 or n == 0:
-            out.append((k, base))
-        elif k > distinct:
-            out.append((k, 0.0))
-        else:
-            _, _, inertia = kmeans(points, k, seed)
-            out.append((k, min(inertia, base)))
-    return out
+            return k, base
+        if k >= distinct:
+            return k, 0.0
+        return k, min(_best_cost(points, k, seed, starts), base)
+
+    return run_parallel([lambda k=k: one(k) for k in ks], 4)
 
 
 def silhouette(clustered: DataFrame, key: str = "loan_id", anchors: int = 300, seed: int = 0) -> tuple[int, int, float]:
