@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 from loanscope.operators.sampling import hash_order, hash_ranks
 
 
+# About sqrt(n) pivots keep both the cells and the pivot list small.
+MAX_PIVOTS = 256
+
+
 def _distance(a: Column, b: Column) -> Column:
     sq = F.aggregate(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda acc, v: acc + v)
     return F.sqrt(sq)
@@ -38,7 +42,7 @@ def knn_join(queries: DataFrame, references: DataFrame, k: int, exclude_self: bo
     n_ref = references.count()
     if n_ref == 0:
         return spark.createDataFrame([], "qid long, rank int, rid long, distance double")
-    n_piv = pivots or max(1, min(64, int(round(n_ref ** 0.5))))
+    n_piv = pivots or max(1, min(MAX_PIVOTS, int(round(n_ref ** 0.5))))
     pivot_rows = references.orderBy(hash_order(F.col("rid"), seed), F.col("rid")).limit(n_piv).select("rvec").collect()
     pivot_vecs = [list(r["rvec"]) for r in pivot_rows]
     piv = F.array(*[F.array(*[F.lit(float(v)) for v in vec]) for vec in pivot_vecs])
@@ -83,6 +87,10 @@ def knn_join(queries: DataFrame, references: DataFrame, k: int, exclude_self: bo
     )
     extra = qb.select("qid", "qvec", F.explode("_visit").alias("cell"), "_dk", "_got")
     far = pairs(extra.select("qid", "qvec", "cell"))
+    # A far row can only enter the top k when it is no farther than the query's own-cell bound.
+    far = far.join(bound, "qid", "left").filter(
+        F.col("_dk").isNull() | (F.col("_got") < k) | (F.col("distance") <= F.col("_dk") * (1 + slack) + slack)
+    ).select("qid", "rid", "distance")
     candidates = own.select("qid", "rid", "distance").unionByName(far)
     return _top_k(candidates, k).select("qid", F.col("rank").cast("int"), "rid", "distance")
 
