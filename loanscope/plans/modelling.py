@@ -159,9 +159,10 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tree_rules(spark: SparkSession, data_dir: str, max_depth: int = 5) -> DataFrame:
     """Decision tree on all standardised complete training rows, as a node table."""
-    train = _training(spark, data_dir).dropna(subset=FEATURE_COLUMNS)
+    train = _training(spark, data_dir)
     st = fit_standardizer(train, FEATURE_COLUMNS)
-    rows = materialize(st.array(train, "features", ["loan_id", "status"]))
+    complete = train.dropna(subset=FEATURE_COLUMNS)
+    rows = materialize(st.array(complete, "features", ["loan_id", "status"]))
     work = output_root(spark) or spark.sparkContext.getCheckpointDir()
     return rules.tree_nodes(spark, rows, FEATURE_COLUMNS, work, max_depth)
 
