@@ -232,12 +232,13 @@ def clean_transactions(trans: DataFrame, deduplicate: bool = True) -> DataFrame:
     """Distinct transaction rows with null blanks, short category names,
     signed amounts and real dates; ``bank`` is dropped.
 
-    Rows sharing a ``trans_id`` are re-deliveries of one transaction, so
-    repeats are removed on that key alone: the shuffle moves only the
-    columns later steps use, and copies are combined map-side.  A caller
+    Repeats are removed over the kept columns only, so ``bank`` never enters
+    the shuffle; the grouping keys are the row itself, which keeps the
+    deduplication a hash aggregate with copies combined map-side.  A caller
     that has already removed repeats (such as a stream) passes
     ``deduplicate=False``."""
-    t = trans.dropDuplicates(["trans_id"]) if deduplicate else trans
+    kept = trans.select("trans_id", "account_id", "date", "type", "operation", "amount", "balance", "k_symbol")
+    t = kept.distinct() if deduplicate else kept
     type_ = recode(blank_to_null(F.col("type")), TYPE_CODES)
     operation = recode(F.coalesce(blank_to_null(F.col("operation")), F.lit("Interest")), OPERATION_CODES)
     k_symbol = recode(F.coalesce(blank_to_null(F.col("k_symbol")), F.lit("None")), K_SYMBOL_CODES)

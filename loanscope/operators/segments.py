@@ -84,13 +84,12 @@ def kmeans(points: DataFrame, k: int = 3, seed: int = 0, starts: int = 3, max_it
     exact assignment steps until stable.  Returns rows with ``cluster`` (numbered
     by centre comp1, then comp2), the centres and the inertia."""
     vec = points.withColumn("fv", array_to_vector(F.array("comp1", "comp2")))
-    best = None
-    for s in range(seed, seed + starts):
+
+    def fit(s: int) -> tuple[float, int, list[tuple[float, ...]]]:
         model = KMeans(k=k, seed=s, maxIter=max_iter, tol=0.0, featuresCol="fv").fit(vec)
-        cost = model.summary.trainingCost
-        if best is None or cost < best[0]:
-            best = (cost, [tuple(float(x) for x in c) for c in model.clusterCenters()])
-    centres = best[1]
+        return model.summary.trainingCost, s, [tuple(float(x) for x in c) for c in model.clusterCenters()]
+
+    centres = min(run_parallel([lambda s=s: fit(s) for s in range(seed, seed + starts)], starts))[2]
     assigned = points.withColumn("cluster", _nearest(centres))
     for _ in range(20):
         new = _centres(assigned, k)
