@@ -90,8 +90,8 @@ FULL_GRIDS = {
 
 DECISION_TREE = ModelSpec("decision_tree", False, FULL_GRIDS["decision_tree"])
 LOGISTIC_REGRESSION = ModelSpec("logistic_regression", True, _product(
-    penalty=["l2"], C=[0.01, 0.1, 1.0], class_weight=["balanced", "equal"], max_iter=[100])
-    + _product(penalty=["none"], class_weight=["balanced", "equal"], max_iter=[100]))
+    penalty=["l2"], C=[0.01, 1.0], class_weight=["balanced", "equal"], max_iter=[100])
+    + _product(penalty=["none"], class_weight=["balanced"], max_iter=[100]))
 NAIVE_BAYES = ModelSpec("naive_bayes", True, ({},))
 KNN = ModelSpec("knn_classifier", True, FULL_GRIDS["knn_classifier"], kind="knn")
 RANDOM_FOREST = ModelSpec("random_forest", False, _product(

@@ -161,33 +161,61 @@ class Evaluation:
         return mean_or([r[metric] for r in self.folds], 0.5 if metric == "auc" else 0.0)
 
 
+class FoldCache:
+    """Prepared folds shared by several families: folds depend only on the
+    rows, the variant and whether inputs are standardised, not on the model."""
+
+    def __init__(self) -> None:
+        self._folds: dict[tuple, list[Fold]] = {}
+        self._splits: dict[int, tuple[DataFrame, DataFrame]] = {}
+
+    def split(self, train: DataFrame, seed: int, key: str, label: str) -> tuple[DataFrame, DataFrame]:
+        if seed not in self._splits:
+            sample = _persist(sampling.stratified_sample(train, key, label, 0.3, seed))
+            rest = _persist(sampling.sample_complement(train, sample, key))
+            self._splits[seed] = (sample, rest)
+        return self._splits[seed]
+
+    def folds(self, phase: str, rows: DataFrame, features: list[str], scaled: bool, variant: str, seed: int,
+              key: str, label: str) -> list[Fold]:
+        k = (phase, scaled, variant, seed)
+        if k not in self._folds:
+            self._folds[k] = make_folds(rows, features, scaled, variant, key=key, label=label, seed=seed)
+        return self._folds[k]
+
+    def release(self) -> None:
+        for folds in self._folds.values():
+            release(folds)
+        self._folds.clear()
+
+
 def tune_and_evaluate(train: DataFrame, spec: ModelSpec, variant: str, features: list[str],
                       grid: tuple[dict, ...] | None = None, seed: int = 0, key: str = "loan_id",
-                      label: str = "status") -> Evaluation:
+                      label: str = "status", cache: FoldCache | None = None) -> Evaluation:
     """Search the grid on folds of the tuning sample, then score the chosen
     point by stratified folds of the remaining rows."""
-    sample = _persist(sampling.stratified_sample(train, key, label, 0.3, seed))
-    rest = _persist(sampling.sample_complement(train, sample, key))
+    own = cache is None
+    cache = cache or FoldCache()
+    sample, rest = cache.split(train, seed, key, label)
     grid = grid if grid is not None else spec.grid
     if len(grid) > 1:
-        tune_folds = make_folds(sample, features, spec.scaled, variant, key=key, label=label, seed=seed)
+        tune_folds = cache.folds("tune", sample, features, spec.scaled, variant, seed, key, label)
         best = grid_scores(spec, tune_folds, grid, seed)[0]["params"] if tune_folds else grid[0]
-        release(tune_folds)
     else:
         best = grid[0]
-    eval_folds = make_folds(rest, features, spec.scaled, variant, key=key, label=label, seed=seed)
+    eval_folds = cache.folds("eval", rest, features, spec.scaled, variant, seed, key, label)
     results = score_folds(spec, eval_folds, [(0, best)], key, label, seed) if eval_folds else []
-    release(eval_folds)
-    sample.unpersist()
-    rest.unpersist()
+    if own:
+        cache.release()
     return Evaluation(best, sorted(results, key=lambda r: r["fold"]))
 
 
-def variant_rows(train: DataFrame, spec: ModelSpec, features: list[str], grid=None, seed: int = 0) -> list[tuple]:
-    """(variant, roc_auc, accuracy, params) for the four variants of one family."""
+def variant_rows(train: DataFrame, spec: ModelSpec, features: list[str], grid=None, seed: int = 0,
+                 cache: FoldCache | None = None) -> list[tuple]:
+    """(variant, roc_auc, accuracy, params, evaluation) for the four variants of one family."""
     rows = []
     for variant in VARIANTS:
-        ev = tune_and_evaluate(train, spec, variant, features, grid, seed)
+        ev = tune_and_evaluate(train, spec, variant, features, grid, seed, cache=cache)
         rows.append((variant, ev.mean("auc"), ev.mean("accuracy"), params_json(ev.params), ev))
     return rows
 

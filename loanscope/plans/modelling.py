@@ -101,7 +101,9 @@ def grid_search(spark: SparkSession, data_dir: str, model: str = "decision_tree"
 
 def _family(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
     train = _training(spark, data_dir)
-    rows = tuning.variant_rows(train, models.MODELS[model], FEATURE_COLUMNS)
+    cache = tuning.FoldCache()
+    rows = tuning.variant_rows(train, models.MODELS[model], FEATURE_COLUMNS, cache=cache)
+    cache.release()
     _save_rows(spark, f"{model}_folds", [(model, v, r["fold"], r["auc"], r["accuracy"], r["precision"])
                                          for v, _, _, _, ev in rows for r in ev.folds],
                "model string, variant string, fold int, roc_auc double, accuracy double, precision double")
@@ -148,10 +150,12 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean cross-validated AUC of every family in every variant."""
     train = _training(spark, data_dir)
     rows, folds = [], []
+    cache = tuning.FoldCache()
     for name, spec in models.MODELS.items():
-        for variant, auc, _, _, ev in tuning.variant_rows(train, spec, FEATURE_COLUMNS):
+        for variant, auc, _, _, ev in tuning.variant_rows(train, spec, FEATURE_COLUMNS, cache=cache):
             rows.append((name, variant, auc))
             folds += [(name, variant, r["fold"], r["auc"], r["accuracy"]) for r in ev.folds]
+    cache.release()
     _save_rows(spark, "model_comparison_folds", folds,
                "model string, variant string, fold int, roc_auc double, accuracy double")
     return spark.createDataFrame(rows, "model string, variant string, roc_auc double")
