@@ -94,8 +94,12 @@ LOGISTIC_REGRESSION = ModelSpec("logistic_regression", True, _product(
     + _product(penalty=["none"], class_weight=["balanced"], max_iter=[100]))
 NAIVE_BAYES = ModelSpec("naive_bayes", True, ({},))
 KNN = ModelSpec("knn_classifier", True, FULL_GRIDS["knn_classifier"], kind="knn")
-RANDOM_FOREST = ModelSpec("random_forest", False, _product(
-    num_trees=[10, 50], max_depth=[5, 10], impurity=["gini", "entropy"]))
+RANDOM_FOREST = ModelSpec("random_forest", False, (
+    {"num_trees": 10, "max_depth": 5, "impurity": "gini"},
+    {"num_trees": 50, "max_depth": 10, "impurity": "gini"},
+    {"num_trees": 10, "max_depth": 5, "impurity": "entropy"},
+    {"num_trees": 50, "max_depth": 10, "impurity": "entropy"},
+))
 GRADIENT_BOOSTING = ModelSpec("gradient_boosting", True, _product(
     rounds=[2, 4, 6, 8, 10, 12], learning_rate=[0.1, 0.5], min_leaf=[2, 6]), kind="boosting",
     fixed={"max_depth": 3})

@@ -97,7 +97,7 @@ def release(folds: list[Fold]) -> None:
 
 
 FOLD_PARALLELISM = 5
-POINT_PARALLELISM = 4
+POINT_PARALLELISM = 6
 
 
 def score_folds(spec: ModelSpec, folds: list[Fold], points: list[tuple[int, dict]], key: str = "loan_id",
