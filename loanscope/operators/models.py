@@ -106,7 +106,6 @@ GRADIENT_BOOSTING = ModelSpec("gradient_boosting", True, _product(
 SUPPORT_VECTOR = ModelSpec("support_vector", True, (
     {"C": 1.0, "kernel": "linear", "class_weight": "balanced"},
     {"C": 1.0, "kernel": "rbf", "gamma": 0.1, "class_weight": "balanced"},
-    {"C": 10.0, "kernel": "rbf", "gamma": 0.1, "class_weight": "balanced"},
 ), kind="kernel_svc")
 NEURAL_NETWORK = ModelSpec("neural_network", True, _product(hidden=[3, 8, 21]))
 REGULARIZED_BOOSTING = ModelSpec("regularized_boosting", True, _product(
@@ -263,7 +262,7 @@ def fit_and_score(spec: ModelSpec, train: DataFrame, valid: DataFrame, points: l
             t = _vectorise(_kernel_map(train, landmarks, p), label)
             t = _with_weight(t, weights if p.get("class_weight") == "balanced" else None, label)
             v = _vectorise(_kernel_map(valid, landmarks, p), label)
-            model = LinearSVC(featuresCol="fv", labelCol="label", weightCol="weight", maxIter=30,
+            model = LinearSVC(featuresCol="fv", labelCol="label", weightCol="weight", maxIter=20,
                               regParam=1.0 / (p["C"] * max(n_rows, 1)), standardization=False).fit(t)
             return model.transform(v).select(F.lit(pid).alias("point"), key, label,
                                              _prob("rawPrediction").alias("score"), "prediction")
