@@ -239,18 +239,27 @@ def clean_transactions(trans: DataFrame, deduplicate: bool = True) -> DataFrame:
     ``deduplicate=False``."""
     kept = trans.select("trans_id", "account_id", "date", "type", "operation", "amount", "balance", "k_symbol")
     t = kept.distinct() if deduplicate else kept
-    type_ = recode(blank_to_null(F.col("type")), TYPE_CODES)
-    operation = recode(F.coalesce(blank_to_null(F.col("operation")), F.lit("Interest")), OPERATION_CODES)
-    k_symbol = recode(F.coalesce(blank_to_null(F.col("k_symbol")), F.lit("None")), K_SYMBOL_CODES)
+    # Blank checks are projected first, so each pattern match runs once per row
+    # rather than once per branch of the recoding below.
     t = t.select(
         "trans_id",
         "account_id",
         yymmdd_to_date(F.col("date")).alias("date"),
-        type_.alias("type"),
-        operation.alias("operation"),
+        blank_to_null(F.col("type")).alias("type"),
+        F.coalesce(blank_to_null(F.col("operation")), F.lit("Interest")).alias("operation"),
         "amount",
         "balance",
-        k_symbol.alias("k_symbol"),
+        F.coalesce(blank_to_null(F.col("k_symbol")), F.lit("None")).alias("k_symbol"),
+    )
+    t = t.select(
+        "trans_id",
+        "account_id",
+        "date",
+        recode(F.col("type"), TYPE_CODES).alias("type"),
+        recode(F.col("operation"), OPERATION_CODES).alias("operation"),
+        "amount",
+        "balance",
+        recode(F.col("k_symbol"), K_SYMBOL_CODES).alias("k_symbol"),
     )
     return t.withColumn(
         "amount", F.when(F.col("type") == "withdrawal", -F.col("amount")).otherwise(F.col("amount"))
