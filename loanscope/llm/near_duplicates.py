@@ -87,39 +87,30 @@ def _nodes(sets: DataFrame, leaf: int) -> DataFrame:
         F.xxhash64("whole", F.pmod(F.xxhash64("doc"), "cells"))))
 
 
-def _candidates(rows: DataFrame, similarity: float, forest: bool) -> DataFrame:
-    """Pairs of documents of one cell (``cell``, ``doc``, ``component``, ``n``, ``sketch``) whose sketches nearly agree.
-
-    ``forest`` keeps for each document its smallest and its likeliest partner, enough to connect most
-    groups; otherwise every pair of different components is returned.
-    """
-
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, held = ["cell", "doc", "component", "n", "sketch"], None
-        for batch in _with_end(batches):
-            table = held if batch is None else pa.Table.from_batches([batch]) if held is None else pa.concat_tables([held, pa.Table.from_batches([batch])])
-            if table is None or not len(table):
-                continue
-            cell = table["cell"].to_numpy()
-            # The last cell may go on in the next batch.
-            whole = len(cell) if batch is None else int(np.searchsorted(cell, cell[-1]))
-            held = table.slice(whole)
-            if whole:
-                yield _compared(*(table[name].slice(0, whole).combine_chunks() for name in names), similarity, forest)
-
-    dealt = rows.select("cell", "doc", "component", "n", "sketch").repartition("cell").sortWithinPartitions("cell", "doc")
-    return dealt.mapInArrow(pairs, "a long, b long")
-
-
-def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
-    yield from batches
-    yield None
-
-
-def _compared(cell, doc, component, n, sketch, similarity: float, forest: bool) -> pa.RecordBatch:
-    cell, doc, component, n = (x.to_numpy() for x in (cell, doc, component, n))
-    sketch = np.frombuffer(b"".join(sketch.to_pylist()), np.uint8).reshape(len(cell), SKETCH)
-    at, lag, found = np.arange(len(cell)), 0, []
+def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows sorted by ``cell``, cut only between cells."""
+    held = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        table = table if held is None else pa.concat_tables([held, table])
+        cell = table["cell"].to_numpy()
+        whole = int(np.searchsorted(cell, cell[-1])) if len(cell) else 0
+        held = table.slice(whole)
+        if whole:
+            yield table.slice(0, whole)
+    if held is not None and len(held):
+        yield held
+
+
+def _by_cell(rows: DataFrame) -> DataFrame:
+    return rows.repartition("cell").sortWithinPartitions("cell", "doc")
+
+
+def _alike(table: pa.Table, similarity: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row numbers and likely similarity of all pairs of one cell, but of two components, whose sketches nearly agree."""
+    cell, component, n = (table[name].to_numpy() for name in ("cell", "component", "n"))
+    sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(len(cell), SKETCH)
+    at, lag, found = np.arange(len(cell)), 0, [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
     while len(at):
         lag += 1
         at = at[at + lag < len(cell)]
@@ -129,19 +120,69 @@ def _compared(cell, doc, component, n, sketch, similarity: float, forest: bool)
             part = part[(small >= similarity * large - 1e-6) & (component[part] != component[part + lag])]
             if len(part):
                 alike = (sketch[part] == sketch[part + lag]).mean(axis=1)
-                # A sketch strays from the true similarity by so much in one of 10,000 cases.
+                # A sketch strays from the true similarity by more than this in one of 10,000 cases.
                 error = 4 * np.sqrt(similarity * (1 - similarity) / np.minimum(SKETCH, n[part] / 2 + 1))
                 near = alike >= similarity - error
                 found.append((part[near], part[near] + lag, alike[near]))
-    a, b, alike = (np.concatenate([f[k] for f in found]) if found else np.zeros(0, np.int64) for k in range(3))
-    if forest and len(a):
-        keep = np.zeros(len(a), dtype=bool)
-        first = np.lexsort((a, alike < similarity, b))
-        best = np.lexsort((a, -alike, b))
-        for order in (first, best):
-            keep[order[np.concatenate([[True], b[order][1:] != b[order][:-1]])]] = True
-        a, b = a[keep], b[keep]
-    return pa.RecordBatch.from_arrays([pa.array(doc[a]), pa.array(doc[b])], names=["a", "b"])
+    return tuple(np.concatenate([f[k] for f in found]) for k in range(3))
+
+
+def _likely_links(rows: DataFrame, similarity: float) -> DataFrame:
+    """For each document of a cell its smallest and its likeliest partner, enough to connect most groups."""
+
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _whole_cells(batches):
+            a, b, alike = _alike(table, similarity)
+            keep = np.zeros(len(a), dtype=bool)
+            for order in (np.lexsort((a, alike < similarity, b)), np.lexsort((a, -alike, b))):
+                keep[order[np.diff(b[order], prepend=-1) != 0]] = True
+            doc = table["doc"].to_numpy()
+            yield pa.RecordBatch.from_arrays([pa.array(doc[a[keep]]), pa.array(doc[b[keep]])], names=["a", "b"])
+
+    return _by_cell(rows.select("cell", "doc", "component", "n", "sketch")).mapInArrow(pairs, "a long, b long")
+
+
+def _remaining_links(rows: DataFrame, texts: DataFrame, similarity: float, width: int) -> DataFrame:
+    """True links between components that share a cell, as many as it takes to connect them."""
+
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _whole_cells(batches):
+            a, b, _ = _alike(table, similarity)
+            for batch in table.select(["cell", "doc", "component"]).take(np.union1d(a, b)).to_batches():
+                yield batch
+
+    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _whole_cells(batches):
+            cell, found = table["cell"].to_numpy(), []
+            cuts = [0, *(np.flatnonzero(np.diff(cell)) + 1).tolist(), len(cell)]
+            for a, b in zip(cuts, cuts[1:]):
+                part = table.slice(a, b - a)
+                sets = [s for text in part["text"].chunks for s in shingle_sets(text, width)]
+                found += _connected(part["doc"].to_pylist(), part["component"].to_numpy().copy(), sets, similarity)
+            yield pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], pa.int64()) for k in (0, 1)], names=["a", "b"])
+
+    likely = _by_cell(rows.select("cell", "doc", "component", "n", "sketch")).mapInArrow(near, "cell long, doc long, component long")
+    return _by_cell(likely.join(texts, "doc").select("cell", "doc", "component", "text")).mapInArrow(links, "a long, b long")
+
+
+def _connected(docs: list[int], component: np.ndarray, sets: list[np.ndarray], similarity: float) -> list[tuple[int, int]]:
+    """Links between full sets that join two components, each of which is joined once."""
+    sizes = np.array([len(s) for s in sets])
+    _, flat = np.unique(np.concatenate(sets), return_inverse=True)
+    starts, links = np.concatenate([[0], np.cumsum(sizes)[:-1]]), []
+    marked = np.zeros(int(flat.max()) + 1, dtype=np.int32)
+    for k, start in enumerate(starts.tolist()):
+        if (component == component[k]).all():
+            continue
+        own = flat[start : start + sizes[k]]
+        marked[own] = 1
+        both = np.add.reduceat(marked[flat], starts)
+        marked[own] = 0
+        for other in np.flatnonzero(100 * both >= round(100 * similarity) * (sizes + sizes[k] - both)).tolist():
+            if component[other] != component[k]:
+                links.append((docs[k], docs[other]))
+                component[component == component[other]] = component[k]
+    return links
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: float, width: int) -> DataFrame:
@@ -173,8 +214,8 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, width: int = 5, le
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
     features = stored(docs.mapInArrow(_features(width), "doc_id long, n long, digest binary, sketch binary, paths array<long>"), "features")
-    classes = features.where("n > 0").groupBy("digest", "n").agg(F.min("doc_id").alias("doc"))
-    sets = features.join(classes.select(F.col("doc").alias("doc_id")), "doc_id", "left_semi").withColumnRenamed("doc_id", "doc").dropDuplicates(["doc"])
+    classes = stored(features.where("n > 0").groupBy("digest", "n").agg(F.min("doc_id").alias("doc")), "classes")
+    sets = features.join(classes.select(F.col("doc").alias("doc_id")), "doc_id", "left_semi").withColumnRenamed("doc_id", "doc")
     nodes = _nodes(sets.select("doc", "paths"), leaf)
     sketches = sets.select("doc", "n", "sketch")
 
@@ -183,7 +224,8 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, width: int = 5, le
     cells = large.select("whole", "cell").distinct()
     hubs = large.groupBy("whole").agg(F.min("doc").alias("doc"))
     first = nodes.select("cell", "doc").union(cells.join(hubs, "whole").select("cell", "doc")).distinct()
-    links = stored(_confirmed(_candidates(first.join(sketches, "doc").withColumn("component", F.col("doc")), similarity, True), docs.withColumnRenamed("doc_id", "doc"), similarity, width), "links")
+    texts = docs.select(F.col("doc_id").alias("doc"), "text")
+    links = stored(_confirmed(_likely_links(first.join(sketches, "doc").withColumn("component", F.col("doc")), similarity), texts, similarity, width), "links")
 
     # Second pass: what the first links left apart, each pair of components that share a node.
     groups = components(links)
@@ -195,8 +237,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, width: int = 5, le
     blocks = strays.select("whole", "block").distinct()
     grid = (strays.join(cells, "whole").select(F.xxhash64("cell", "block").alias("cell"), "doc", "component")
             .union(placed.where("cells > 1").join(blocks, "whole").select(F.xxhash64("cell", "block").alias("cell"), "doc", "component")))
-    rest = _candidates(apart.union(grid.distinct()).join(sketches, "doc"), similarity, False)
-    more = _confirmed(rest, docs.withColumnRenamed("doc_id", "doc"), similarity, width)
+    more = _remaining_links(apart.union(grid.distinct()).join(sketches, "doc"), texts, similarity, width)
     groups = components(links.union(more))
 
     members = features.select("doc_id", "n", "digest").dropDuplicates(["doc_id"]).join(classes, ["digest", "n"], "left")
