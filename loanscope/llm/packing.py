@@ -23,6 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanscope.llm.shingles import text_groups
 from loanscope.llm.storage import stored
 from loanscope.llm.word_cache import WordCache
 
@@ -127,9 +128,9 @@ def pack(spark: SparkSession, docs: DataFrame, tokenizer: str | None = None, win
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, packer, part, made = WordCache(path), Packer(window, open_windows), TaskContext.get().partitionId(), 0
         end = END_ID.to_bytes(4, "little")
-        for batch in batches:
-            for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = encoder.encode(text.as_py() or "") + end
+        for batch in text_groups(batches):
+            for doc, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):
+                ids += end
                 packer.add((doc, 0, len(ids) // 4, ids))
                 if len(packer.closed) >= 1000:
                     yield _batch(_rows(packer.closed, (part << 32) + made), part)

@@ -16,7 +16,8 @@ _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _LOWER = np.arange(256)
 _LOWER[ord("A") : ord("Z") + 1] += 32
-_VALUES = np.random.default_rng(20_240_601).integers(1, 1 << 63, 256, dtype=np.uint64)[_LOWER]
+BYTE_VALUES = np.random.default_rng(20_240_601).integers(1, 1 << 63, 256, dtype=np.uint64)
+_VALUES = BYTE_VALUES[_LOWER]
 _BASE, _MIX = 0x9E3779B97F4A7C15, np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -63,17 +64,22 @@ def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
     after = np.concatenate([solid[1:], [False]])
     after[bounds[1:] - 1] = False
     ends = np.flatnonzero(solid & ~after) + 1
+    return span_hashes(data, starts, ends, _VALUES), np.searchsorted(starts, bounds)
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Hashes of the spans of ``data``, which don't overlap; ``values`` gives each byte's part."""
     hashes, done = np.empty(len(starts), dtype=np.uint64), 0
     while done < len(starts):
         first = starts[done]
         until = max(done + 1, int(np.searchsorted(ends, first + SEGMENT - 1, side="right")))
-        part = _VALUES[data[first : ends[until - 1]]]
-        up, down = (_UP, _DOWN) if len(part) <= SEGMENT else (_powers(_BASE, len(part)), _DOWN)
+        part = values[data[first : ends[until - 1]]]
+        up = _UP if len(part) <= SEGMENT else _powers(_BASE, len(part))
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(part * up[: len(part)])])
         a, b = starts[done:until] - first, ends[done:until] - first
-        hashes[done:until] = (sums[b] - sums[a]) * down[a]
+        hashes[done:until] = (sums[b] - sums[a]) * _DOWN[a]
         done = until
-    return mixed(hashes), np.searchsorted(starts, bounds)
+    return mixed(hashes)
 
 
 def shingle_sets(texts: pa.Array, width: int = 5) -> list[np.ndarray]:

@@ -25,6 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanscope.llm.shingles import text_groups
 from loanscope.llm.storage import shared_folder, stored
 from loanscope.llm.word_cache import WordCache
 
@@ -125,11 +126,11 @@ def write_token_files(spark: SparkSession, docs: DataFrame, path: str, tokenizer
             data = file_bytes(names, [len(a) for a in arrays], np.concatenate(arrays), run, part)
             return pa.RecordBatch.from_arrays([pa.array([data[:-1]], pa.binary())], names=["data"])
 
-        for batch in batches:
-            for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
+        for batch in text_groups(batches):
+            for doc, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):
                 if doc is None:
                     raise ValueError("a document has no doc_id")
-                arrays.append(np.frombuffer(encoder.encode(text.as_py() or "") + end, "<u4").astype(width))
+                arrays.append(np.frombuffer(ids + end, "<u4").astype(width))
                 names.append(doc)
                 size += arrays[-1].nbytes
                 if size >= FILE_BYTES:

@@ -1,71 +1,97 @@
 """Fast exact encoding with a public tokenizer file.
 
 The tokenizers library spends most of its time on merging the same words again.
-A text is therefore cut at single spaces between two non-space characters, where
-byte-level and word-level BPE never join two tokens, and each distinct word is
-encoded once and remembered.
+Texts are therefore cut at single spaces between two other characters, where
+byte-level and word-level BPE never join two tokens. Each distinct piece of a
+batch is looked up once, and encoded only if it is new.
 """
 
 from __future__ import annotations
 
 import os
+import re
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
-#: Words remembered in each worker process; the memory is emptied when it is full.
-MOST_WORDS = 1_000_000
+from loanscope.llm.shingles import BYTE_VALUES, flat, span_hashes
+
+#: Pieces remembered in each worker process; the memory is emptied when it is full.
+MOST_PIECES = 700_000
 #: Marks that BPE pre-tokenizers always split from a letter before them.
 MARKS = ",.!?;:#$%&*|"
 
+_SPACE = np.zeros(256, dtype=bool)
+_SPACE[[*range(0x09, 0x0E), *range(0x1C, 0x21)]] = True
+_WIDE_SPACE = re.compile(rb"\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80")
+#: Sets a text's first piece, which has no space before it, apart from equal later ones.
+_FIRST = np.uint64(0x5851F42D4C957F2D)
+
 
 class WordCache:
     """Turns texts into token ids, equal to ``Tokenizer.encode(text, add_special_tokens=False).ids``."""
 
-    def __init__(self, path: str, most_words: int = MOST_WORDS):
+    def __init__(self, path: str, most_pieces: int = MOST_PIECES):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.most_words = most_words
-        self.words = _Words(self._encode)
-
-    def encode(self, text: str) -> bytes:
-        """The ids of ``text`` as little-endian unsigned 32-bit integers."""
-        first, *rest = text.split(" ")
-        # White space at the edge of a word belongs to a longer run, which only the whole text shows.
-        if rest and (not first or first[-1].isspace()):
-            return self._encode(text)
-        if len(self.words) > self.most_words:
-            self.words.clear()
-        try:
-            return self._encode(first) + b"".join(map(self.words.__getitem__, rest))
-        except _Spaces:
-            return self._encode(text)
-
-    def _encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
-
-
-class _Spaces(Exception):
-    """A word that is empty or has white space at an edge."""
-
-
-class _Words(dict):
-    """Ids of words that follow a space; encodes a word when it is first asked for."""
-
-    def __init__(self, encode):
-        self.encode = encode
-        self.marks: dict[str, bytes] = {}
-
-    def __missing__(self, word: str) -> bytes:
-        if not word or word[0].isspace() or word[-1].isspace():
-            raise _Spaces
-        stem = word.rstrip(MARKS)
-        if stem and stem != word and stem[-1].isalpha():
-            marks = word[len(stem) :]
-            if marks not in self.marks:
-                self.marks[marks] = self.encode(marks)
-            ids = self[stem] + self.marks[marks]
-        else:
-            ids = self.encode(" " + word)
-        self[word] = ids
-        return ids
+        self.most_pieces = most_pieces
+        self.pieces: dict[int, bytes] = {}
+        self.words: dict[str, bytes] = {}
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers; a null is empty."""
+        data, bounds = flat(texts)
+        if not len(data):
+            return [b""] * len(texts)
+        space = _SPACE[data]
+        for wide in _WIDE_SPACE.finditer(data):
+            space[wide.start() : wide.end()] = True
+        other = ~space
+        cut = np.zeros(len(data), dtype=bool)
+        cut[1:-1] = (data[1:-1] == 0x20) & other[:-2] & other[2:]
+        # A space at the edge of a text has no neighbour in it.
+        filled = np.diff(bounds) > 0
+        first, last = bounds[:-1][filled], bounds[1:][filled]
+        cut[first] = cut[last - 1] = False
+        cuts = np.flatnonzero(cut)
+        starts = np.sort(np.concatenate([first, cuts + 1]))
+        ends = np.sort(np.concatenate([cuts, last]))
+        hashes = span_hashes(data, starts, ends, BYTE_VALUES)
+        leads = np.searchsorted(starts, first)
+        hashes[leads] ^= _FIRST
+        kinds, where, kind = np.unique(hashes, return_index=True, return_inverse=True)
+        found = list(map(self.pieces.get, kinds.tolist()))
+        new = [k for k, ids in enumerate(found) if ids is None]
+        if new:
+            bare = np.zeros(len(starts), dtype=bool)
+            bare[leads] = True
+            lead = bare[where[new]].tolist()
+            spans = zip(starts[where[new]].tolist(), ends[where[new]].tolist())
+            learned = self._learn([(data[a:b].tobytes().decode(), no_space) for (a, b), no_space in zip(spans, lead)])
+            if len(self.pieces) + len(new) > self.most_pieces:
+                self.pieces = {}
+            for k, name, ids in zip(new, kinds[new].tolist(), learned):
+                found[k] = self.pieces[name] = ids
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        ids = np.frombuffer(b"".join(found), "<u4")
+        lengths = sizes[kind]
+        after = np.concatenate([[0], np.cumsum(lengths)])
+        out = ids[np.repeat((np.cumsum(sizes) - sizes)[kind] - after[:-1], lengths) + np.arange(after[-1])].tobytes()
+        at = (4 * after[np.searchsorted(starts, bounds)]).tolist()
+        return [out[a:b] for a, b in zip(at, at[1:])]
+
+    def _learn(self, pieces: list[tuple[str, bool]]) -> list[bytes]:
+        """Ids of new pieces. Words that differ only in the marks behind them are encoded once."""
+        parts = []
+        for piece, bare in pieces:
+            stem = piece.rstrip(MARKS)
+            stem = stem if stem and stem[-1].isalpha() else piece
+            parts.append((stem if bare else " " + stem, piece[len(stem) :]))
+        new = list({word for pair in parts for word in pair if word not in self.words})
+        if len(self.words) + len(new) > self.most_pieces:
+            self.words = {}
+            new = list({word for pair in parts for word in pair})
+        encoded = self.tokenizer.encode_batch(new, add_special_tokens=False)
+        self.words.update((word, np.array(e.ids, "<u4").tobytes()) for word, e in zip(new, encoded))
+        return [self.words[stem] + self.words[marks] for stem, marks in parts]
