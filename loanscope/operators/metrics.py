@@ -2,13 +2,16 @@
 
 ROC points and AUC need running sums over scores in descending order.  They
 are computed per group (for example per grid point and fold) without
-putting a whole group in one task: distinct scores are range-partitioned,
-each partition's per-group totals form a small offsets table, and running
-sums are taken only within a partition.
+putting a whole group in one task: distinct scores fall into buckets with
+fixed boundaries, each bucket's per-group totals form a small offsets table,
+and running sums are taken only within a bucket.
 """
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -60,11 +63,20 @@ def score_counts(df: DataFrame, label: str, score: str, groups: list[str] | None
     )
 
 
-def running_counts(counts: DataFrame, groups: list[str], partitions: int | None = None) -> DataFrame:
-    """Add ``cum_pos`` and ``cum_neg``: positives and negatives with score >= this one, per group."""
-    partitions = partitions or max(1, counts.sparkSession.sparkContext.defaultParallelism)
-    ordered = counts.repartitionByRange(partitions, *[F.col(g) for g in groups], F.col("score").desc())
-    ordered = ordered.withColumn("_part", F.spark_partition_id())
+SCORE_BUCKETS = 256
+
+
+def running_counts(counts: DataFrame, groups: list[str], buckets: int = SCORE_BUCKETS) -> DataFrame:
+    """Add ``cum_pos`` and ``cum_neg``: positives and negatives with score >= this one, per group.
+
+    The boundaries are computed once and become a column, so every reading of
+    the plan puts a score into the same bucket.
+    """
+    inner = counts.filter(~F.isnan("score")).approxQuantile("score", [k / buckets for k in range(1, buckets)], 0.1 / buckets)
+    splits = [-math.inf, *sorted(set(inner) - {-math.inf, math.inf}), math.inf]
+    bucketizer = Bucketizer(splits=splits, inputCol="score", outputCol="_part", handleInvalid="keep")
+    # Higher scores come first.
+    ordered = bucketizer.transform(counts).withColumn("_part", -F.col("_part").cast("int"))
     totals = ordered.groupBy(*groups, "_part").agg(F.sum("pos").alias("_p"), F.sum("neg").alias("_n"))
     before = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(

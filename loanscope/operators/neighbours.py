@@ -113,7 +113,7 @@ def _uniform(seed: int, *cols: Column) -> Column:
 
 
 def smote(df: DataFrame, label: str = "status", key: str = "loan_id", vector: str = "features", k: int = 5,
-          seed: int = 0) -> DataFrame:
+          seed: int = 0, keyed: bool = False) -> DataFrame:
     """Add synthetic minority rows until both classes have equal counts.
 
     ``df`` has ``key``, ``label`` and an ``array<double>`` column ``vector``.
@@ -121,6 +121,8 @@ def smote(df: DataFrame, label: str = "status", key: str = "loan_id", vector: st
     minority rows x + u * (z - x), z one of x's k nearest other minority rows
     and u in [0, 1).  New rows are spread evenly over the minority rows in
     seeded hash order; neighbour and u come from a seeded hash of the draw.
+    New rows have a null key, or with ``keyed`` the keys -1, -2 and so on, so
+    that later steps can tell them apart.
     """
     counts = {r[label]: r["n"] for r in df.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
     base = df.select(key, label, F.lit(False).alias("synthetic"), vector)
@@ -145,8 +147,9 @@ def smote(df: DataFrame, label: str = "status", key: str = "loan_id", vector: st
     pick = (F.pmod(F.xxhash64(F.lit(seed + 1), F.col(key), F.col("_d")), F.greatest(n_nbrs, F.lit(1))) + 1).cast("int")
     z = F.when(n_nbrs > 0, F.element_at("_nbrs", pick)["rvec"]).otherwise(F.col(vector))
     u = _uniform(seed + 2, F.col(key), F.col("_d"))
+    new_key = -1 - F.col("_rank") - (F.col("_d") - 1) * m if keyed else F.lit(None)
     synth = draws.select(
-        F.lit(None).cast(df.schema[key].dataType).alias(key),
+        new_key.cast(df.schema[key].dataType).alias(key),
         F.lit(minority_label).cast(df.schema[label].dataType).alias(label),
         F.lit(True).alias("synthetic"),
         F.zip_with(F.col(vector), z, lambda a, b: a + u * (b - a)).alias(vector),
@@ -158,8 +161,8 @@ def knn_scores(train: DataFrame, test: DataFrame, ks: list[int], key: str = "loa
                vector: str = "features") -> DataFrame:
     """Share of positives among each test row's k nearest training rows, for every k in ``ks``.
 
-    One neighbour search with the largest k serves every smaller k.
-    Returns ``(key, label, k, score)``.
+    One neighbour search with the largest k serves every smaller k. Training
+    rows need distinct keys. Returns ``(key, label, k, score)``.
     """
     kmax = max(ks)
     q = test.select(F.col(key).alias("qid"), F.col(vector).alias("qvec"))

@@ -72,6 +72,12 @@ def holdout_split(df: DataFrame, key: str = "loan_id", test_fraction: float = 0.
 def stratified_folds(df: DataFrame, key: str = "loan_id", label: str = "status", folds: int = 5,
                      seed: int = DEFAULT_SEED) -> DataFrame:
     """Fold 0..folds-1 by rank modulo ``folds`` within each class, so fold
-    sizes within a class differ by at most one."""
+    sizes within a class differ by at most one.
+
+    There are no more folds than rows in the smallest class, so every fold has
+    rows of each class.
+    """
+    smallest = df.groupBy(label).count().agg(F.min("count")).first()[0]
+    folds = max(1, min(folds, smallest or 1))
     ranked = hash_ranks(df, key, [label], seed)
     return ranked.withColumn("fold", (F.col("_rank") % folds).cast("int")).drop("_rank", "_stratum_n")

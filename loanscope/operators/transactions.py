@@ -134,27 +134,37 @@ def disponent_count(disp: DataFrame) -> DataFrame:
     )
 
 
+ACCOUNT_PARTS = 16
+
+
+def _per_transaction(rows: DataFrame, counts: DataFrame) -> DataFrame:
+    """Attach each account's figures to its transactions. A very active account
+    is joined in ACCOUNT_PARTS parts, so its rows don't meet in one task."""
+    parts = F.explode(F.sequence(F.lit(0), F.lit(ACCOUNT_PARTS - 1)))
+    part = F.pmod(F.xxhash64("trans_id"), F.lit(ACCOUNT_PARTS)).cast("int")
+    return rows.withColumn("_part", part).join(counts.withColumn("_part", parts), ["account_id", "_part"], "left").drop("_part")
+
+
 def transaction_count(trans: DataFrame) -> DataFrame:
     """Every distinct transaction with the number of distinct transactions on its account.
 
     Rows are deduplicated on ``trans_id`` first (a well-spread key), then
-    counted per account with map-side combining; the counts join back on
-    ``account_id``, where adaptive execution splits a hot account's partition.
+    counted per account with map-side combining, and the counts join back.
     """
     rows = trans.select("trans_id", "account_id").distinct()
     counts = rows.groupBy("account_id").agg(F.count("trans_id").alias("trans_id_count"))
-    return rows.join(counts, "account_id", "left").select("trans_id", "account_id", "trans_id_count")
+    return _per_transaction(rows, counts).select("trans_id", "account_id", "trans_id_count")
 
 
 def credit_debit_ratio(trans: DataFrame) -> DataFrame:
     """Every distinct transaction with its account's credit and debit counts and
     their ratio, on raw type labels; the ratio is 0 without debits."""
-    rows = trans.distinct().select("trans_id", "account_id", "type")
+    rows = trans.select("trans_id", "account_id", "type").distinct()
     counts = rows.groupBy("account_id").agg(
         F.count_if(F.col("type") == "credit").alias("credit"),
         F.count_if(F.col("type").isin("withdrawal", "withdrawal in cash")).alias("debit"),
     )
     ratio = F.coalesce(F.try_divide(F.col("credit").cast("double"), F.col("debit").cast("double")), F.lit(0.0))
-    return rows.join(counts, "account_id", "left").select(
+    return _per_transaction(rows, counts).select(
         "trans_id", "account_id", "credit", "debit", ratio.alias("credit_debit_ratio")
     )

@@ -40,23 +40,9 @@ class Fold:
     features: list[str]
 
 
-ROWS_PER_PARTITION = 200_000
-
-
-def _persist(df: DataFrame, rows: int | None = None) -> DataFrame:
-    """Materialise ``df``; with a known row count, first narrow it to about
-    ROWS_PER_PARTITION rows per partition so small folds do not pay for
-    many near-empty tasks in every fitting job."""
-    if rows is not None:
-        want = max(1, -(-rows // ROWS_PER_PARTITION))
-        if want < df.rdd.getNumPartitions():
-            df = df.coalesce(want)
-    return materialize(df)
-
-
 def prepare_fold(train: DataFrame, valid: DataFrame, features: list[str], scaled: bool, select: bool,
                  oversample: bool, key: str = "loan_id", label: str = "status", seed: int = 0,
-                 k_best: int = 10, rows: int | None = None) -> tuple[DataFrame, DataFrame, list[str]]:
+                 k_best: int = 10) -> tuple[DataFrame, DataFrame, list[str]]:
     """Fit imputation, scaling, selection and oversampling on ``train`` and apply them.
 
     Missing values take the training mean (0 after standardisation).
@@ -81,22 +67,21 @@ def prepare_fold(train: DataFrame, valid: DataFrame, features: list[str], scaled
     tr = tr.select(key, label, F.array(*[F.col(c) for c in chosen]).alias("features"))
     va = va.select(key, label, F.array(*[F.col(c) for c in chosen]).alias("features"))
     if oversample:
-        tr = neighbours.smote(tr, label, key, "features", seed=seed).drop("synthetic")
-    return _persist(tr, rows), _persist(va, rows), chosen
+        tr = neighbours.smote(tr, label, key, "features", seed=seed, keyed=True).drop("synthetic")
+    return materialize(tr), materialize(va), chosen
 
 
 def make_folds(rows: DataFrame, features: list[str], scaled: bool, variant: str, n_folds: int = 5,
                key: str = "loan_id", label: str = "status", seed: int = 0) -> list[Fold]:
     """Stratified folds of ``rows`` with the variant's preparation fitted per training fold."""
     select, oversample = VARIANTS[variant]
-    assigned = _persist(sampling.stratified_folds(rows, key, label, n_folds, seed))
+    assigned = materialize(sampling.stratified_folds(rows, key, label, n_folds, seed))
     sizes = {r["fold"]: r["n"] for r in assigned.groupBy("fold").agg(F.count(F.lit(1)).alias("n")).collect()}
     present = sorted(sizes)
-    total = sum(sizes.values())
 
     def one(f: int) -> Fold:
         tr, va, chosen = prepare_fold(assigned.filter(F.col("fold") != f), assigned.filter(F.col("fold") == f),
-                                      features, scaled, select, oversample, key, label, seed, rows=total)
+                                      features, scaled, select, oversample, key, label, seed)
         return Fold(f, tr, va, chosen)
 
     return run_parallel([lambda f=f: one(f) for f in present], FOLD_PARALLELISM)
@@ -120,7 +105,7 @@ def score_folds(spec: ModelSpec, folds: list[Fold], points: list[tuple[int, dict
     def one(f: Fold) -> DataFrame:
         start = time.time()
         p = fit_and_score(spec, f.train, f.valid, points, key, label, seed, POINT_PARALLELISM)
-        p = _persist(p.withColumn("fold", F.lit(f.fold)), f.valid.count() * len(points))
+        p = materialize(p.withColumn("fold", F.lit(f.fold)))
         timings[f.fold] = time.time() - start
         return p
 
@@ -183,8 +168,8 @@ class FoldCache:
 
     def split(self, train: DataFrame, seed: int, key: str, label: str) -> tuple[DataFrame, DataFrame]:
         if seed not in self._splits:
-            sample = _persist(sampling.stratified_sample(train, key, label, 0.3, seed))
-            rest = _persist(sampling.sample_complement(train, sample, key))
+            sample = materialize(sampling.stratified_sample(train, key, label, 0.3, seed))
+            rest = materialize(sampling.sample_complement(train, sample, key))
             self._splits[seed] = (sample, rest)
         return self._splits[seed]
 

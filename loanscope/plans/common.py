@@ -12,8 +12,12 @@ from loanscope.sources.features import write_feature_table
 
 
 def bank(spark: SparkSession, data_dir: str) -> BankTables:
-    """The seven raw tables under ``data_dir``, read with declared schemas."""
-    return load_bank_tables(spark, data_dir)
+    """The raw tables under ``data_dir``, read with declared schemas.
+
+    The setting ``loanscope.input.format`` is ``parquet`` (the default) or
+    ``csv`` for the original semicolon-separated text files.
+    """
+    return load_bank_tables(spark, data_dir, spark.conf.get("loanscope.input.format", "parquet"))
 
 
 def save(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:

@@ -22,8 +22,8 @@ def _exploration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = bank(spark, data_dir)
-    return explore.column_profile({name: getattr(t, name) for name in BANK_TABLES})
+    # Columns are profiled as stored, so no schema is declared here.
+    return explore.column_profile({name: spark.read.parquet(f"{data_dir}/{name}.parquet") for name in BANK_TABLES})
 
 
 def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -198,7 +198,7 @@ def score_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     train = materialize(features.training_table(tables))
     score = features.scoring_table(tables)
     rows, means = _imputed(train)
-    over = materialize(neighbours.smote(rows).drop("synthetic"))
+    over = materialize(neighbours.smote(rows, keyed=True).drop("synthetic"))
     steps = rules.forward_selection(_selection_folds(over), FEATURE_COLUMNS)
     chosen = [FEATURE_COLUMNS.index(s[1]) for s in steps]
     n = over.count()

@@ -15,6 +15,6 @@ def streaming_account_features(spark: SparkSession, data_dir: str) -> DataFrame:
     if root is None:
         raise ValueError("set spark.checkpoint.dir or loanscope.output.dir: the stream needs a shared folder")
     run = f"{root}/streaming_account_features/run={run_stamp()}"
-    query = start_account_features(spark, data_dir, run, f"{run}/_checkpoint", file_pattern="trans*.parquet")
+    query = start_account_features(spark, f"{data_dir}/trans*.parquet", run, f"{run}/_checkpoint")
     query.awaitTermination()
     return current_account_features(spark, run)

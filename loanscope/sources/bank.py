@@ -7,8 +7,6 @@ and column pruning and filter pushdown reach the files.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -121,19 +119,22 @@ def read_raw_csv(spark: SparkSession, path: str, schema: T.StructType, sep: str
     )
 
 
-@dataclass(frozen=True)
 class BankTables:
-    """The seven raw tables of one bank extract."""
+    """The raw tables of one bank extract (``loan``, ``account``, ``client``,
+    ``disp``, ``card``, ``trans`` and ``district``), each read when it is first used."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, fmt: str = "parquet"):
+        self._source = (spark, data_dir, fmt)
 
-    loan: DataFrame
-    account: DataFrame
-    client: DataFrame
-    disp: DataFrame
-    card: DataFrame
-    trans: DataFrame
-    district: DataFrame
+    def __getattr__(self, name: str) -> DataFrame:
+        if name not in BANK_SCHEMAS:
+            raise AttributeError(name)
+        spark, data_dir, fmt = self._source
+        table = read_bank_table(spark, data_dir, name, fmt)
+        setattr(self, name, table)
+        return table
 
 
 def load_bank_tables(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> BankTables:
-    """Read all seven raw tables from one folder."""
-    return BankTables(**{name: read_bank_table(spark, data_dir, name, fmt) for name in BANK_TABLES})
+    """The raw tables in one folder; ``fmt`` is ``parquet`` or ``csv``."""
+    return BankTables(spark, data_dir, fmt)

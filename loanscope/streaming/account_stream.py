@@ -35,17 +35,14 @@ def account_feature_stream(spark: SparkSession, source: str, max_files_per_trigg
     reader = spark.readStream.schema(TRANS_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
     rows = reader.parquet(source).dropDuplicates(["trans_id"])
     return account_features(clean_transactions(rows, deduplicate=False))
 
 
 def start_account_features(spark: SparkSession, source: str, output: str, checkpoint: str,
-                           available_now: bool = True, max_files_per_trigger: int | None = None,
-                           file_pattern: str | None = None) -> StreamingQuery:
+                           available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start the stream; updated accounts are appended under ``{output}/updates``."""
-    features = account_feature_stream(spark, source, max_files_per_trigger, file_pattern)
+    features = account_feature_stream(spark, source, max_files_per_trigger)
     target = f"{output.rstrip('/')}/updates"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:

@@ -47,3 +47,31 @@ def test_predictions_and_run_log_join_by_run(spark):
     joined = back.join(log, "run_id")
     assert joined.count() == 2
     assert {r.Id for r in back.select(F.col("Id").cast("long").alias("Id")).collect()} == {7, 8}
+
+
+def test_jobs_read_only_their_own_tables_as_stored(spark, sf001, tmp_path):
+    from loanscope.plans import exploration, preparation, streaming
+
+    trans = spark.read.parquet(f"{sf001}/trans.parquet").limit(500)
+    trans.write.parquet(str(tmp_path / "trans.parquet"))  # a folder, and no other table beside it
+    features = preparation.account_features(spark, str(tmp_path)).count()
+    assert features == streaming.streaming_account_features(spark, str(tmp_path)).count() > 0
+
+    for name in ("loan", "account", "client", "disp", "card"):
+        spark.range(2).toDF("id").write.parquet(str(tmp_path / f"{name}.parquet"))
+    spark.range(3).toDF("cities ").write.parquet(str(tmp_path / "district.parquet"))
+    rows = exploration.column_profile(spark, str(tmp_path)).where("table_name = 'district'").collect()
+    assert [(r.column_name, r.non_null, r.row_count) for r in rows] == [("cities ", 3, 3)]
+
+
+def test_text_files_give_the_same_tables(spark, sf001, tmp_path):
+    from loanscope.plans import preparation
+
+    for name in ("account", "district"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").coalesce(1).write.option("header", True).option("sep", ";").csv(str(tmp_path / f"{name}.csv"))
+    want = preparation.prepare_accounts(spark, sf001).collect()
+    spark.conf.set("loanscope.input.format", "csv")
+    try:
+        assert sorted(map(str, preparation.prepare_accounts(spark, str(tmp_path)).collect())) == sorted(map(str, want))
+    finally:
+        spark.conf.unset("loanscope.input.format")
