@@ -111,7 +111,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Q
     part = min(1.0, sample / max(1, labels.count()))
     drawn = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(part * 1_000_000))
     # The sample bounds this broadcast.
-    rows = stored(docs.select("doc_id", F.col("text").cast("string")).join(F.broadcast(drawn), "doc_id").repartition(6, "doc_id"), "quality-sample")
+    rows = stored(docs.select("doc_id", F.col("text").cast("string")).join(F.broadcast(drawn), "doc_id"), "quality-sample").coalesce(6)
 
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         random, sums, counts = _random_vectors(), np.zeros((WORDS + SHAPES, WIDTH), np.float32), np.zeros(WORDS + SHAPES, np.float32)
@@ -129,7 +129,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Q
                             counts[kinds] += np.diff(np.append(start, len(order)))
         yield pa.RecordBatch.from_arrays([pa.array([sums.tobytes()]), pa.array([counts.tobytes()])], names=["sums", "counts"])
 
-    # Six tables of fixed size reach the driver.
+    # At most six tables of fixed size reach the driver.
     parts = rows.mapInArrow(contexts, "sums binary, counts binary").collect()
     size = (WORDS + SHAPES, WIDTH)
     sums = sum((np.frombuffer(p.sums, np.float32).reshape(size) for p in parts), np.zeros(size, np.float32))

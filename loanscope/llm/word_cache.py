@@ -1,15 +1,17 @@
 """Fast exact encoding with a public tokenizer file.
 
 The tokenizers library spends most of its time on merging the same words again.
-Texts are therefore cut at single spaces between two other characters, where
-byte-level and word-level BPE never join two tokens. Each distinct piece of a
-batch is looked up once, and encoded only if it is new.
+Texts are therefore cut where byte-level and word-level BPE never join two
+tokens: at single spaces between two other characters, and between a letter and
+a mark. Each distinct piece of a batch is looked up once, and encoded only if it
+is new.
 """
 
 from __future__ import annotations
 
 import os
 import re
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -17,16 +19,20 @@ from tokenizers import Tokenizer
 
 from loanscope.llm.shingles import BYTE_VALUES, flat, span_hashes
 
-#: Pieces remembered in each worker process; the memory is emptied when it is full.
-MOST_PIECES = 700_000
+#: Pieces remembered in each worker process. When they are that many they become the old ones,
+#: and those of them that are met again stay.
+MOST_PIECES = 450_000
 #: Marks that BPE pre-tokenizers always split from a letter before them.
-MARKS = ",.!?;:#$%&*|"
+_MARK = np.zeros(256, dtype=bool)
+_MARK[list(b",.!?;:#$%&*")] = True
+_LETTER = np.zeros(256, dtype=bool)
+_LETTER[[*range(65, 91), *range(97, 123)]] = True
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[*range(0x09, 0x0E), *range(0x1C, 0x21)]] = True
 _WIDE_SPACE = re.compile(rb"\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80")
-#: Sets a text's first piece, which has no space before it, apart from equal later ones.
-_FIRST = np.uint64(0x5851F42D4C957F2D)
+#: Sets pieces without a space before them apart from equal ones with a space.
+_BARE = np.uint64(0x5851F42D4C957F2D)
 
 
 class WordCache:
@@ -37,7 +43,7 @@ class WordCache:
         self.tokenizer = Tokenizer.from_file(path)
         self.most_pieces = most_pieces
         self.pieces: dict[int, bytes] = {}
-        self.words: dict[str, bytes] = {}
+        self.old: dict[int, bytes] = {}
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; a null is empty."""
@@ -55,24 +61,41 @@ class WordCache:
         first, last = bounds[:-1][filled], bounds[1:][filled]
         cut[first] = cut[last - 1] = False
         cuts = np.flatnonzero(cut)
-        starts = np.sort(np.concatenate([first, cuts + 1]))
-        ends = np.sort(np.concatenate([cuts, last]))
+        letter = _LETTER[data]
+        # Letters from U+00C0 to U+00FF end in the byte after C3; 97 and B7 are signs.
+        letter[1:] |= (data[:-1] == 0xC3) & (data[1:] != 0x97) & (data[1:] != 0xB7)
+        marked = np.zeros(len(data), dtype=bool)
+        marked[1:] = _MARK[data[1:]] & letter[:-1]
+        marked[first] = False
+        marks = np.flatnonzero(marked)
+        starts, ends = np.concatenate([first, marks, cuts + 1]), np.concatenate([cuts, marks, last])
+        order = np.argsort(starts, kind="stable")
+        starts, bare = starts[order], order < len(first) + len(marks)
+        ends.sort()
         hashes = span_hashes(data, starts, ends, BYTE_VALUES)
-        leads = np.searchsorted(starts, first)
-        hashes[leads] ^= _FIRST
+        hashes[bare] ^= _BARE
         kinds, where, kind = np.unique(hashes, return_index=True, return_inverse=True)
-        found = list(map(self.pieces.get, kinds.tolist()))
-        new = [k for k, ids in enumerate(found) if ids is None]
+        names = kinds.tolist()
+        found = list(map(self.pieces.get, names))
+        new = []
+        for k in [k for k, ids in enumerate(found) if ids is None]:
+            if (ids := self.old.get(names[k])) is None:
+                new.append(k)
+            else:
+                found[k] = self.pieces[names[k]] = ids
         if new:
-            bare = np.zeros(len(starts), dtype=bool)
-            bare[leads] = True
-            lead = bare[where[new]].tolist()
-            spans = zip(starts[where[new]].tolist(), ends[where[new]].tolist())
-            learned = self._learn([(data[a:b].tobytes().decode(), no_space) for (a, b), no_space in zip(spans, lead)])
-            if len(self.pieces) + len(new) > self.most_pieces:
-                self.pieces = {}
-            for k, name, ids in zip(new, kinds[new].tolist(), learned):
-                found[k] = self.pieces[name] = ids
+            at = where[new]
+            raw = data.tobytes()
+            spans = zip(starts[at].tolist(), ends[at].tolist(), bare[at].tolist())
+            words = [("" if alone else " ") + raw[a:b].decode() for a, b, alone in spans]
+            encoded = self.tokenizer.encode_batch(words, add_special_tokens=False)
+            lengths = [len(e) for e in encoded]
+            ids, end = np.fromiter(chain.from_iterable(e.ids for e in encoded), "<u4", sum(lengths)).tobytes(), 0
+            for k, length in zip(new, lengths):
+                found[k] = self.pieces[names[k]] = ids[end : end + 4 * length]
+                end += 4 * length
+        if len(self.pieces) > self.most_pieces:
+            self.old, self.pieces = self.pieces, {}
         sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
         ids = np.frombuffer(b"".join(found), "<u4")
         lengths = sizes[kind]
@@ -80,18 +103,3 @@ class WordCache:
         out = ids[np.repeat((np.cumsum(sizes) - sizes)[kind] - after[:-1], lengths) + np.arange(after[-1])].tobytes()
         at = (4 * after[np.searchsorted(starts, bounds)]).tolist()
         return [out[a:b] for a, b in zip(at, at[1:])]
-
-    def _learn(self, pieces: list[tuple[str, bool]]) -> list[bytes]:
-        """Ids of new pieces. Words that differ only in the marks behind them are encoded once."""
-        parts = []
-        for piece, bare in pieces:
-            stem = piece.rstrip(MARKS)
-            stem = stem if stem and stem[-1].isalpha() else piece
-            parts.append((stem if bare else " " + stem, piece[len(stem) :]))
-        new = list({word for pair in parts for word in pair if word not in self.words})
-        if len(self.words) + len(new) > self.most_pieces:
-            self.words = {}
-            new = list({word for pair in parts for word in pair})
-        encoded = self.tokenizer.encode_batch(new, add_special_tokens=False)
-        self.words.update((word, np.array(e.ids, "<u4").tobytes()) for word, e in zip(new, encoded))
-        return [self.words[stem] + self.words[marks] for stem, marks in parts]
