@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from loanscope.llm.shingles import text_groups
 from loanscope.llm.storage import stored
-from loanscope.llm.word_cache import WordCache
+from loanscope.llm.word_cache import word_cache
 
 WINDOW = 2048
 OPEN_WINDOWS = 32
@@ -126,7 +126,7 @@ def pack(spark: SparkSession, docs: DataFrame, tokenizer: str | None = None, win
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, packer, part, made = WordCache(path), Packer(window, open_windows), TaskContext.get().partitionId(), 0
+        encoder, packer, part, made = word_cache(path), Packer(window, open_windows), TaskContext.get().partitionId(), 0
         end = END_ID.to_bytes(4, "little")
         for batch in text_groups(batches):
             for doc, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):

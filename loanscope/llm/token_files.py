@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from loanscope.llm.shingles import text_groups
 from loanscope.llm.storage import shared_folder, stored
-from loanscope.llm.word_cache import WordCache
+from loanscope.llm.word_cache import word_cache
 
 END_ID = 2
 #: A file ends after the document with which its ids reach this many bytes.
@@ -118,7 +118,7 @@ def write_token_files(spark: SparkSession, docs: DataFrame, path: str, tokenizer
     end = END_ID.to_bytes(4, "little")
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordCache(model)
+        encoder = word_cache(model)
         width = "<u2" if encoder.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
         run, part, names, arrays, size = TaskContext.get().partitionId(), 0, [], [], 0
 

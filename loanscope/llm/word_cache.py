@@ -2,15 +2,16 @@
 
 The tokenizers library spends most of its time on merging the same words again.
 Texts are therefore cut where byte-level and word-level BPE never join two
-tokens: at single spaces between two other characters, and between a letter and
-a mark. Each distinct piece of a batch is looked up once, and encoded only if it
-is new.
+tokens: at single spaces and line ends between two other characters, and between
+a letter and a mark. Each distinct piece of a batch is looked up once, and
+encoded only if it is new.
 """
 
 from __future__ import annotations
 
 import os
 import re
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -21,7 +22,7 @@ from loanscope.llm.shingles import BYTE_VALUES, flat, span_hashes
 
 #: Pieces remembered in each worker process. When they are that many they become the old ones,
 #: and those of them that are met again stay.
-MOST_PIECES = 450_000
+MOST_PIECES = 300_000
 #: Marks that BPE pre-tokenizers always split from a letter before them.
 _MARK = np.zeros(256, dtype=bool)
 _MARK[list(b",.!?;:#$%&*")] = True
@@ -35,12 +36,22 @@ _WIDE_SPACE = re.compile(rb"\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\x
 _BARE = np.uint64(0x5851F42D4C957F2D)
 
 
+def _lower(data: np.ndarray) -> np.ndarray:
+    """A-Z in lower case, but for letters before a byte above 127: an accent may join only one of the two cases."""
+    capital = (data >= 65) & (data <= 90)
+    capital[:-1] &= data[1:] < 128
+    return data + (capital.astype(np.uint8) << 5)
+
+
 class WordCache:
     """Turns texts into token ids, equal to ``Tokenizer.encode(text, add_special_tokens=False).ids``."""
 
     def __init__(self, path: str, most_pieces: int = MOST_PIECES):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
+        ids = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
+        # Pieces that the tokenizer doesn't tell apart are encoded once.
+        self.spaced, self.cased = ids(" a") != ids("a"), ids("A") != ids("a")
         self.most_pieces = most_pieces
         self.pieces: dict[int, bytes] = {}
         self.old: dict[int, bytes] = {}
@@ -54,26 +65,30 @@ class WordCache:
         for wide in _WIDE_SPACE.finditer(data):
             space[wide.start() : wide.end()] = True
         other = ~space
-        cut = np.zeros(len(data), dtype=bool)
-        cut[1:-1] = (data[1:-1] == 0x20) & other[:-2] & other[2:]
+        alone = np.zeros(len(data), dtype=bool)
+        alone[1:-1] = other[:-2] & other[2:]
         # A space at the edge of a text has no neighbour in it.
         filled = np.diff(bounds) > 0
         first, last = bounds[:-1][filled], bounds[1:][filled]
-        cut[first] = cut[last - 1] = False
-        cuts = np.flatnonzero(cut)
+        alone[first] = alone[last - 1] = False
+        cuts, line_end = np.flatnonzero(alone & (data == 0x20)), alone & (data == 0x0A)
         letter = _LETTER[data]
         # Letters from U+00C0 to U+00FF end in the byte after C3; 97 and B7 are signs.
         letter[1:] |= (data[:-1] == 0xC3) & (data[1:] != 0x97) & (data[1:] != 0xB7)
         marked = np.zeros(len(data), dtype=bool)
         marked[1:] = _MARK[data[1:]] & letter[:-1]
         marked[first] = False
+        # A line end is a piece by itself.
+        marked |= line_end
+        marked[1:] |= line_end[:-1]
         marks = np.flatnonzero(marked)
         starts, ends = np.concatenate([first, marks, cuts + 1]), np.concatenate([cuts, marks, last])
         order = np.argsort(starts, kind="stable")
         starts, bare = starts[order], order < len(first) + len(marks)
         ends.sort()
-        hashes = span_hashes(data, starts, ends, BYTE_VALUES)
-        hashes[bare] ^= _BARE
+        hashes = span_hashes(data if self.cased else _lower(data), starts, ends, BYTE_VALUES)
+        if self.spaced:
+            hashes[bare] ^= _BARE
         kinds, where, kind = np.unique(hashes, return_index=True, return_inverse=True)
         names = kinds.tolist()
         found = list(map(self.pieces.get, names))
@@ -103,3 +118,9 @@ class WordCache:
         out = ids[np.repeat((np.cumsum(sizes) - sizes)[kind] - after[:-1], lengths) + np.arange(after[-1])].tobytes()
         at = (4 * after[np.searchsorted(starts, bounds)]).tolist()
         return [out[a:b] for a, b in zip(at, at[1:])]
+
+
+@lru_cache(maxsize=1)
+def word_cache(path: str) -> WordCache:
+    """The encoder of this worker process, which keeps its pieces from one task to the next."""
+    return WordCache(path)
