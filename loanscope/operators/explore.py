@@ -18,6 +18,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from loanscope.operators.quantiles import add_quantiles, exact_quantiles
+from loanscope.session import materialize
+
 HISTOGRAM_FEATURES = [
     "amount", "payments", "duration", "avg_balance", "min_balance", "avg_amount_withdrawal",
     "credit_ratio", "age_at_loan", "days_between",
@@ -77,39 +80,27 @@ def value_counts(columns: dict[str, tuple[DataFrame, str]]) -> DataFrame:
     return counts.withColumn("share", F.col("n") / total)
 
 
-def _describe_aggs(value: Column, exact: bool = True, accuracy: int = 10_000) -> list[Column]:
-    q = F.percentile(value, _quartiles()) if exact else F.percentile_approx(value, _quartiles(), accuracy)
-    return [
-        F.count(value).alias("count"),
-        F.avg(value).alias("mean"),
-        F.stddev_samp(value).alias("std"),
-        F.min(value).alias("min"),
-        q.alias("_q"),
-        F.max(value).alias("max"),
-    ]
-
-
-def _describe_select(keys: list[str]) -> list[Column]:
-    return [
-        *[F.col(k) for k in keys], "count", "mean", "std", "min",
-        F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75"), "max",
-    ]
+def _describe(values: DataFrame, keys: list[str], exact: bool = True, accuracy: int = 10_000) -> DataFrame:
+    value = F.col("value")
+    aggs = [F.count(value).alias("count"), F.avg(value).alias("mean"), F.stddev_samp(value).alias("std"),
+            F.min(value).alias("min"), F.max(value).alias("max")]
+    if exact:
+        values = materialize(values)
+        stats = add_quantiles(values.groupBy(*keys).agg(*aggs), values, "value", keys)
+    else:
+        stats = values.groupBy(*keys).agg(*aggs, F.percentile_approx(value, _quartiles(), accuracy).alias("quantiles"))
+    quartiles = [F.col("quantiles")[i].alias(name) for i, name in enumerate(["p25", "p50", "p75"])]
+    return stats.select(*keys, "count", "mean", "std", "min", *quartiles, "max")
 
 
 def describe_numeric(df: DataFrame, columns: list[str], exact: bool = True) -> DataFrame:
     """Count, mean, sample std, min, interpolated quartiles and max of each column."""
-    values = long_values(df, columns)
-    return values.groupBy("column_name").agg(*_describe_aggs(F.col("value"), exact)).select(
-        *_describe_select(["column_name"])
-    )
+    return _describe(long_values(df, columns), ["column_name"], exact)
 
 
 def describe_by_class(df: DataFrame, columns: list[str], label: str = "status") -> DataFrame:
     """``describe_numeric`` for each value of ``label``."""
-    values = long_values(df, columns, ids=[label])
-    return values.groupBy(label, "column_name").agg(*_describe_aggs(F.col("value"))).select(
-        *_describe_select([label, "column_name"])
-    )
+    return _describe(long_values(df, columns, ids=[label]), [label, "column_name"])
 
 
 def describe_categorical(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -251,12 +242,12 @@ def class_histogram(df: DataFrame, features: list[str] = HISTOGRAM_FEATURES, lab
     2 IQR n^(-1/3) (the latter ignored when IQR is 0).  Empty bins are kept.
     """
     values = long_values(df, features, ids=[label], name="feature").filter(F.col("value").isNotNull())
+    values = materialize(values)
     stats = values.groupBy("feature", label).agg(
-        F.count("value").alias("n"), F.min("value").alias("lo"), F.max("value").alias("hi"),
-        F.percentile("value", F.array(F.lit(0.25), F.lit(0.75))).alias("_q"),
-    )
+        F.count("value").alias("n"), F.min("value").alias("lo"), F.max("value").alias("hi"))
+    stats = add_quantiles(stats, values, "value", ["feature", label])
     r = F.col("hi") - F.col("lo")
-    iqr = F.col("_q")[1] - F.col("_q")[0]
+    iqr = F.col("quantiles")[2] - F.col("quantiles")[0]
     sturges = r / (F.log2(F.col("n").cast("double")) + 1)
     fd = 2 * iqr * F.pow(F.col("n").cast("double"), F.lit(-1.0 / 3))
     h = F.when(iqr > 0, F.least(sturges, fd)).otherwise(sturges)
@@ -323,9 +314,10 @@ def box_stats(df: DataFrame, features: list[str] = HISTOGRAM_FEATURES, label: st
               whisker: float = 1.5) -> DataFrame:
     """Quartiles, inclusive whiskers and outlier counts per (feature, class)."""
     values = long_values(df, features, ids=[label], name="feature").filter(F.col("value").isNotNull())
-    stats = values.groupBy("feature", label).agg(F.percentile("value", _quartiles()).alias("_q")).select(
-        "feature", label, F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3")
-    )
+    values = materialize(values)
+    q = F.col("quantiles")
+    stats = exact_quantiles(values, "value", ["feature", label]).select(
+        "feature", label, q[0].alias("q1"), q[1].alias("median"), q[2].alias("q3"))
     stats = stats.withColumn("_lo", F.col("q1") - whisker * (F.col("q3") - F.col("q1"))).withColumn(
         "_hi", F.col("q3") + whisker * (F.col("q3") - F.col("q1"))
     )

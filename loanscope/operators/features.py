@@ -31,6 +31,7 @@ from loanscope.operators.cleaning import (
     prepare_loans,
     primary_owner,
 )
+from loanscope.operators.quantiles import exact_quantiles
 from loanscope.operators.transactions import ACCOUNT_FEATURE_COLUMNS, OPERATION_COUNTS, SYMBOL_STATS, account_features
 from loanscope.sources.bank import BankTables
 
@@ -90,6 +91,14 @@ def prepare_bank(tables: BankTables, codes: CategoryCodes | None = None, encode:
     )
 
 
+def of_loans(tables: BankTables, labelled: bool) -> BankTables:
+    """The same tables with only the labelled (or unlabelled) loans and the transactions
+    of their accounts, so that no other account's history is cleaned and aggregated."""
+    status = F.col("status")
+    loans = tables.loan.filter(status.isNotNull() if labelled else status.isNull())
+    return tables.replaced(loan=loans, trans=tables.trans.join(loans.select("account_id"), "account_id", "left_semi"))
+
+
 def account_profiles(bank: PreparedBank, trans_features: DataFrame) -> DataFrame:
     """One row per account that has an owner whose client lives in a known district.
 
@@ -141,14 +150,14 @@ def model_table(rows: DataFrame, binary_label: bool) -> DataFrame:
 
 def training_table(tables: BankTables, codes: CategoryCodes | None = None, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
     """One model-ready feature row per distinct labelled loan; status 1 = default."""
-    bank = prepare_bank(tables, codes)
+    bank = prepare_bank(of_loans(tables, True), codes)
     features = account_features(bank.transactions)
     return model_table(loan_rows(bank, True, features, as_of), binary_label=True)
 
 
 def scoring_table(tables: BankTables, codes: CategoryCodes | None = None, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
     """The same feature rows for the unlabelled loans; status stays null."""
-    bank = prepare_bank(tables, codes)
+    bank = prepare_bank(of_loans(tables, False), codes)
     features = account_features(bank.transactions)
     return model_table(loan_rows(bank, False, features, as_of), binary_label=False)
 
@@ -166,7 +175,7 @@ EXPLORATION_COLUMNS = (
 def exploration_table(tables: BankTables, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Readable per-loan table: raw -1/1 labels, text categories, boolean flags,
     with the operation counts and payment-symbol statistics."""
-    bank = prepare_bank(tables, encode=False)
+    bank = prepare_bank(of_loans(tables, True), encode=False)
     features = account_features(bank.transactions, operations=True, symbols=True)
     rows = loan_rows(bank, True, features, as_of)
     gender = F.when(F.col("gender") == 1, "male").when(F.col("gender") == 0, "female")
@@ -206,12 +215,13 @@ def drop_outliers(df: DataFrame, column: str, whisker: float = 1.5) -> DataFrame
     """Rows strictly inside q1 - w*IQR and q3 + w*IQR of ``column`` (exact,
     interpolated quartiles).  Nulls go; an IQR of 0 removes every row.
 
-    The two quartiles are one bounded summary brought to the driver; the
-    filter itself then runs as a plain predicate.
+    The two quartiles are brought to the driver; the filter itself then runs
+    as a plain predicate.
     """
-    q1, q3 = df.agg(F.percentile(F.col(column), F.array(F.lit(0.25), F.lit(0.75)))).first()[0] or (None, None)
-    if q1 is None:
+    found = exact_quantiles(df, column, [], (0.25, 0.75)).first()
+    if found is None:
         return df.filter(F.lit(False))
+    q1, q3 = found["quantiles"]
     low, high = q1 - whisker * (q3 - q1), q3 + whisker * (q3 - q1)
     return df.filter((F.col(column) > F.lit(low)) & (F.col(column) < F.lit(high)))
 

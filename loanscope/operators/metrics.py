@@ -73,7 +73,7 @@ def running_counts(counts: DataFrame, groups: list[str], buckets: int = SCORE_BU
     the plan puts a score into the same bucket.
     """
     inner = counts.filter(~F.isnan("score")).approxQuantile("score", [k / buckets for k in range(1, buckets)], 0.1 / buckets)
-    splits = [-math.inf, *sorted(set(inner) - {-math.inf, math.inf}), math.inf]
+    splits = [-math.inf, *(sorted(set(inner) - {-math.inf, math.inf}) or [0.0]), math.inf]
     bucketizer = Bucketizer(splits=splits, inputCol="score", outputCol="_part", handleInvalid="keep")
     # Higher scores come first.
     ordered = bucketizer.transform(counts).withColumn("_part", -F.col("_part").cast("int"))

@@ -79,10 +79,11 @@ def _centres(points: DataFrame, k: int) -> list[tuple[float, float]]:
 
 
 def kmeans(points: DataFrame, k: int = 3, seed: int = 0, starts: int = 3, max_iter: int = 50,
-           key: str = "loan_id") -> tuple[DataFrame, list[tuple[float, float]], float]:
+           max_steps: int = 1000) -> tuple[DataFrame, list[tuple[float, float]], float]:
     """k-means on ``comp1, comp2``: best MLlib run over ``starts`` seeds, then
     exact assignment steps until stable.  Returns rows with ``cluster`` (numbered
-    by centre comp1, then comp2), the centres and the inertia."""
+    by centre comp1, then comp2), the centres and the inertia.  Rows that still
+    move after ``max_steps`` steps raise an error."""
     vec = points.withColumn("fv", array_to_vector(F.array("comp1", "comp2")))
 
     def fit(s: int) -> tuple[float, int, list[tuple[float, ...]]]:
@@ -91,14 +92,13 @@ def kmeans(points: DataFrame, k: int = 3, seed: int = 0, starts: int = 3, max_it
 
     centres = min(run_parallel([lambda s=s: fit(s) for s in range(seed, seed + starts)], starts))[2]
     assigned = points.withColumn("cluster", _nearest(centres))
-    for _ in range(20):
-        new = _centres(assigned, k)
-        again = points.withColumn("cluster", _nearest(new))
-        moved = assigned.join(again.select(key, F.col("cluster").alias("_c")), key).filter(F.col("cluster") != F.col("_c")).count()
-        assigned, centres = again, new
-        if moved == 0:
+    for _ in range(max_steps):
+        centres = _centres(assigned, k)
+        if assigned.filter(F.col("cluster") != _nearest(centres)).isEmpty():
             break
-    centres = _centres(assigned, k)
+        assigned = points.withColumn("cluster", _nearest(centres))
+    else:
+        raise RuntimeError(f"k-means rows still change their cluster after {max_steps} steps")
     order = sorted(range(len(centres)), key=lambda i: centres[i])
     relabel = F.create_map(*[x for new_id, old in enumerate(order) for x in (F.lit(old), F.lit(new_id))])
     sorted_centres = [centres[i] for i in order]

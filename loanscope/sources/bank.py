@@ -134,6 +134,12 @@ class BankTables:
         setattr(self, name, table)
         return table
 
+    def replaced(self, **tables: DataFrame) -> BankTables:
+        """The same extract with other rows in some of its tables."""
+        other = BankTables(*self._source)
+        other.__dict__.update(self.__dict__, **tables)
+        return other
+
 
 def load_bank_tables(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> BankTables:
     """The raw tables in one folder; ``fmt`` is ``parquet`` or ``csv``."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 from loanscope.operators import cleaning, features, transactions
 from loanscope.sources.bank import load_bank_tables
@@ -28,4 +29,5 @@ def test_training_table_has_no_python_udf_and_pushes_filters(spark, sf001):
     plan = _plan(features.training_table(load_bank_tables(spark, sf001)))
     assert "EvalPython" not in plan
     assert "PythonUDF" not in plan
-    assert "isnotnull(status" in plan
+    assert re.search(r"PushedFilters: \[[^\]]*IsNotNull\(status\)", plan)
+    assert "LeftSemi" in plan
