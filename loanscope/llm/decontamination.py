@@ -2,9 +2,9 @@
 
 Fixed masks pick some words of every window of 8 and ignore the others, so a
 passage is found even where single words were replaced. Windows of documents and
-of benchmark items with an equal hash are joined; each hit is then laid over the
-whole item and counts when enough words agree. Everything runs as DataFrame
-functions.
+of benchmark items with an equal hash are joined; around each hit the item is then
+aligned with the document, which may have words more or less, and counts when
+enough of it or a long enough passage agrees. Everything runs as DataFrame functions.
 """
 
 from __future__ import annotations
@@ -17,6 +17,10 @@ MASKS = ((0, 1, 2, 5, 7), (0, 2, 3, 4, 7), (0, 1, 4, 6, 7))
 SPAN = 8
 #: A fixed table of 64-bit words tells which hashes the benchmark has, before any row is shuffled.
 FILTER_WORDS = 1 << 14
+#: Words by which the document's text may shift against the item on either side of a hit.
+SHIFT = 3
+#: A quoted passage proves a leak from this many words on.
+PASSAGE = 13
 
 
 def _words(text: str) -> Column:
@@ -35,12 +39,36 @@ def _bit(seed: str) -> tuple[Column, Column]:
     return F.pmod(F.shiftright(seed, 6), F.lit(FILTER_WORDS)).cast("int"), F.col(seed).bitwiseAND(63).cast("int")
 
 
-def contaminated(docs: DataFrame, benchmark: DataFrame, share: float = 0.6) -> DataFrame:
-    """One row per document and benchmark item that it contains.
+def _aligned(part: Column, item: Column) -> Column:
+    """``n_same`` and ``passage`` of the best alignments of ``item`` with ``part``, the words around it in a document.
+
+    ``n_same`` counts the words of the whole item that agree, less one for each
+    inserted or missing word. ``passage`` is the same for the best part of the
+    item, where each replaced word takes one off too.
+    """
+    def step(scores: Column, k: Column, replaced: int, least: int | None) -> Column:
+        # One score per shift; the neighbours lead here by an inserted or a missing word.
+        def best(score: Column, shift: Column) -> Column:
+            ways = [score, F.get(scores, shift - 1) - 1, F.get(scores, shift + 1) - 1, *([] if least is None else [F.lit(least)])]
+            return F.greatest(*ways) + F.when(F.get(part, k + shift) == F.get(item, k), 1).otherwise(-replaced)
+
+        return F.transform(scores, best)
+
+    none = F.array_repeat(F.lit(0), 2 * SHIFT + 1)
+    return F.aggregate(
+        F.sequence(F.lit(0), F.size(item) - 1), F.struct(none.alias("whole"), none.alias("run"), F.lit(0).alias("top")),
+        lambda a, k: F.struct(step(a["whole"], k, 0, None).alias("whole"), step(a["run"], k, 1, 0).alias("run"), F.greatest(a["top"], F.array_max(a["run"])).alias("top")),
+        lambda a: F.struct(F.array_max(a["whole"]).alias("n_same"), F.greatest(a["top"], F.array_max(a["run"])).alias("passage")))
+
+
+def contaminated(docs: DataFrame, benchmark: DataFrame, share: float = 0.6, passage: int = PASSAGE) -> DataFrame:
+    """One row per document and benchmark item that it contains or quotes.
 
     ``share`` is the part of the item's words that must stand in the document
-    in the item's order and spacing. ``start`` is the word at which the item
-    begins there; it is negative when the document starts inside the item.
+    in the item's order. A part of the item is enough when it has ``passage``
+    words more than were replaced, inserted or left out in it. ``start`` is the
+    word at which the item begins or would begin there; it is negative when the
+    document starts inside the item.
     Letter case and punctuation don't matter. Null or empty texts match
     nothing, nor do items of fewer than 8 words, which prove no leak. Repeated
     rows give one row, and other columns are ignored.
@@ -63,11 +91,17 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, share: float = 0.6) -> D
             .select("doc_id", "at", F.explode(F.array(*(f"s{m}" for m in range(len(MASKS))))).alias("seed")).where("seed is not null")
             .join(known, "seed").select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("start")).distinct())
 
-    placed = (hits.join(docs, "doc_id").join(items.withColumnRenamed("words", "item"), "item_id")
-              .withColumn("words", _words("doc_text")).withColumn("n_words", F.size("item")))
-    same = F.expr("size(filter(sequence(0, n_words - 1), k -> get(words, start + k) = item[k]))")
-    return (placed.select("doc_id", "item_id", "start", "n_words", same.alias("n_same")).where(F.col("n_same") >= share * F.col("n_words"))
-            .groupBy("doc_id", "item_id").agg(F.max(F.struct("n_same", (-F.col("start")).alias("back"), "n_words")).alias("best"))
+    # Only the words around a hit go on; before the document's first word there are none.
+    first = F.col("start") - SHIFT
+    around = F.concat(F.array_repeat(F.lit(None).cast("string"), F.greatest(-first, F.lit(0))),
+                      F.slice(_words("doc_text"), F.greatest(first, F.lit(0)) + 1, F.greatest(F.size("item") + 2 * SHIFT + F.least(first, F.lit(0)), F.lit(0))))
+    placed = hits.join(docs, "doc_id").join(items.withColumnRenamed("words", "item"), "item_id")
+    # The outer function holds the cut words, so the text is split once for each hit.
+    scored = F.transform(F.array(around), lambda part: F.struct(
+        _aligned(part, F.col("item")).alias("found"), F.size(F.filter(F.sequence(F.lit(0), F.size("item") - 1), lambda k: F.get(part, k + SHIFT) == F.get("item", k))).alias("unshifted")))
+    return (placed.select("doc_id", "item_id", "start", F.size("item").alias("n_words"), F.inline(scored))
+            .select("*", "found.*").where((F.col("n_same") >= share * F.col("n_words")) | (F.col("passage") >= passage))
+            .groupBy("doc_id", "item_id").agg(F.max(F.struct("n_same", "unshifted", (-F.col("start")).alias("back"), "n_words")).alias("best"))
             .selectExpr("doc_id", "item_id", "-best.back start", "best.n_same", "best.n_words"))
 
 

@@ -119,6 +119,18 @@ def test_benchmark_items_are_found_with_replaced_words(spark):
     assert [(r.doc_id, r.item_id, r.start, r.n_same) for r in found] == [(0, 1, 50, 30), (1, 1, 5, 26)]
 
 
+def test_benchmark_items_are_found_in_part_and_shifted(spark):
+    rng = np.random.default_rng(9)
+    item, short, before = words(rng, 40), words(rng, 18), words(rng, 25)
+    texts = [[*before, *item[10:30], *before], [*before, *short[:9], "new", *short[9:]], [*short[:9], *short[10:], *before], [*before, *item[5:15], "new", *item[15:25]],
+             item[20:], [*before, *item[:10], *before]]
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")
+    items = spark.createDataFrame([(1, " ".join(item)), (2, " ".join(short))], "item_id long, text string")
+    found = decontamination.contaminated(docs, items).orderBy("doc_id").collect()
+    assert [(r.doc_id, r.item_id) for r in found] == [(0, 1), (1, 2), (2, 2), (3, 1), (4, 1)]
+    assert [r.start for r in found[:2]] == [15, 25] and found[4].start == -20
+
+
 def test_quality_is_learned_and_calibrated(spark, sf001):
     docs, labels = (spark.read.parquet(f"{sf001}/{name}.parquet") for name in ("documents", "labels"))
     model = quality.train_quality(docs, labels.where(~quality.held_out()))
