@@ -108,6 +108,15 @@ def test_boilerplate_goes_from_all_but_the_first_document(spark):
     assert got[50].text is None and got[None].text == "subscribe now"
 
 
+def test_long_passages_go_from_two_sites_on(spark):
+    rng = np.random.default_rng(5)
+    long, short, local = (" ".join(words(rng, n)) for n in (50, 49, 60))
+    rows = [(k, f"own {k}\n{long}\n{short}\n{local if k < 2 else k}", f"site{k // 2}") for k in range(4)]
+    got = {r.doc_id: r for r in line_dedup.remove_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert got[0].text == rows[0][1] and [got[k].removed_lines for k in range(4)] == [0, 1, 1, 1]
+    assert got[1].text == f"own 1\n{short}\n{local}", "a passage on one site only stays"
+
+
 def test_benchmark_items_are_found_with_replaced_words(spark):
     rng = np.random.default_rng(8)
     item, other = words(rng, 30), words(rng, 40)
