@@ -31,10 +31,29 @@ FOUND = re.compile(
     r"|(?P<card>(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-]))"
     r"|(?P<ssn>(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-]))"
     r"|(?P<phone>(?<![\w])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\w)|(?<![\w])\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?!\w))", re.I)
+#: Characters of an account number in each country.
+IBAN_LENGTHS = {country: int(length) for length, countries in (line.split(":") for line in (
+    "15:NO", "16:BE", "18:DK FI FK FO GL NL SD", "19:MK SI", "20:AT BA EE KZ LT LU MN XK", "21:CH HR LI LV", "22:BG BH CR DE GB GE IE ME RS VA",
+    "23:AE GI IL IQ OM SO TL", "24:AD CZ ES MD PK RO SA SE SK TN VG", "25:LY PT ST", "26:IS TR", "27:BI DJ FR GR IT MC MR SM",
+    "28:AL AZ BY CY DO GT HN HU LB NI PL SV", "29:BR EG PS QA UA", "30:JO KW MU YE", "31:MT SC", "32:LC", "33:RU")) for country in countries.split()}
 #: No pattern matches a text without any of these.
 HINT = re.compile(r"[0-9@]|AKIA|passw|secret|token|api_?key", re.I)
 
 
+#: Values written in groups, which can take in the words or numbers after them.
+SPACED = ("iban", "card")
+
+
+def _readings(kind: str, value: str) -> Iterator[str]:
+    """``value``, then what is left of it without its last groups, as far as it can be one of this kind."""
+    ends = [len(value), *(k for k in range(len(value) - 1, 0, -1) if value[k] in " -")] if kind in SPACED else [len(value)]
+    for end in ends:
+        size = sum(c.isalnum() for c in value[:end])
+        if kind == "iban" and size != IBAN_LENGTHS.get(value[:2].upper(), max(size, 15)) or kind == "card" and size < 13:
+            continue
+        yield value[:end]
+
+
 class Pseudonyms:
     """Keyed permutations of values within their format."""
 
@@ -78,15 +97,20 @@ class Pseudonyms:
         """``text`` with a pseudonym for each valid value, and their number."""
         if not HINT.search(text):
             return text, 0
-        count = 0
-
-        def new(found: re.Match) -> str:
-            nonlocal count
-            changed = getattr(self, "_" + found.lastgroup)(found[0])
-            count += changed is not None
-            return found[0] if changed is None else changed
-
-        return FOUND.sub(new, text), count
+        parts, count, done, at = [], 0, 0, 0
+        while found := FOUND.search(text, at):
+            kind = found.lastgroup
+            for value in _readings(kind, found[0]):
+                changed = getattr(self, "_" + kind)(value)
+                if changed is not None:
+                    at = found.start() + len(value)
+                    parts += text[done : found.start()], changed
+                    count, done = count + 1, at
+                    break
+            else:
+                # Another value may begin at the next group of an invalid one.
+                at = found.start() + (len(re.match(r"\w+|", found[0])[0]) if kind in SPACED else len(found[0]))
+        return "".join([*parts, text[done:]]), count
 
     def _email(self, value: str) -> str:
         name, at, domain = value.partition("@")

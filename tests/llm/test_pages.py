@@ -51,6 +51,19 @@ def test_pseudonyms_keep_format_and_links():
     assert pseudonyms.Pseudonyms(b"other").replace(text)[0] != new
 
 
+@pytest.mark.parametrize("value, after", [
+    ("ES9121000418450200051332", " was paid"), ("ES91 2100 0418 4502 0005 1332", " paid today"), ("AT611904300234573201", " from 4111"),
+    ("BE68539007547034", " due"), ("4111 1111 1111 1111", " 12/27"), ("4111-1111-1111-1111", " 123"), ("4111111111111111", " 10.20"),
+])
+def test_pseudonyms_leave_what_follows_a_number(value, after):
+    # The numbers are published examples, not real accounts.
+    names = pseudonyms.Pseudonyms(b"key")
+    new, count = names.replace(f"no. 12 {value}{after}, {value}")
+    first, second = new.removeprefix("no. 12 ").split(f"{after}, ")
+    assert count == 2 and first == second != value and len(first) == len(value)
+    assert names.replace("4111 1111 1111 1112 and ES91 2100 0418 4502 0005 1333 was")[1] == 0, "invalid numbers stay"
+
+
 def test_top_products_equal_brute_force(spark, monkeypatch):
     rng = np.random.default_rng(2)
     vectors = np.concatenate([rng.integers(-40, 40, (900, 6)) * rng.integers(1, 9, (900, 1)), np.tile([[50, 3, 0, 0, 0, 1]], (300, 1)), np.zeros((3, 6), int)])
