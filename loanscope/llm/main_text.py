@@ -24,7 +24,8 @@ TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|svg|iframe|textarea|title)\b(?:[^>]*>).*?(?:</\1\s*>|\Z)"
     r"|<[!?][^>]*>|<(/?)([a-zA-Z][\w:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>", re.S | re.I)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
-HIDDEN = re.compile(r"\bhidden\b|display\s*:\s*none", re.I)
+#: The attribute itself, outside the values of others, or a style.
+HIDDEN = re.compile(r"(?:\"[^\"]*\"|'[^']*'|[^'\"])*?(?:(?<![^\s\"'])hidden(?![^\s=/])|(?<![^\s\"'])style\s*=\s*(?:\"[^\"]*?|'[^']*?|)display\s*:\s*none)", re.I)
 
 BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
@@ -37,23 +38,37 @@ OUTSIDE_NAMES = frozenset(
     "ad ads adsense advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary contentinfo cookie cookies consent "
     "disqus footer form gdpr login masthead menu modal nav navbar navigation newsletter notice notification pager pagination popup promo promoted "
     "recommended related respond search share sharing sidebar signup skip social sponsor sponsored subscribe subscription toolbar widget".split())
+#: Words that such names may have besides.
+PLACES = frozenset("area bar bottom box container left list main page primary right secondary section site slot top wrapper".split())
+#: Parts with articles of their own, which don't belong to the page's article.
+FURTHER = frozenset("comment comments disqus promo promoted recommended related respond sponsored".split())
 ARTICLE = frozenset(("article", "main"))
 
 
+def _names(attributes: str) -> list[set[str]]:
+    """The words of each class name, id and role."""
+    names = " ".join(filter(None, (x for found in NAMES.findall(attributes) for x in found))).lower()
+    return [set(filter(None, re.split(r"[^a-z]+", name))) for name in names.split()]
+
+
 def _outside(tag: str, attributes: str, in_article: bool) -> bool:
     if tag in OUTSIDE or (tag == "header" and not in_article):
         return True
-    if tag in ("html", "body", *ARTICLE) and tag != "article" or not attributes:
+    if tag in ("html", "body", *ARTICLE) or not attributes:
         return False
-    names = " ".join(filter(None, (x for found in NAMES.findall(attributes) for x in found))).lower()
-    return bool(OUTSIDE_NAMES.intersection(re.split(r"[^a-z]+", names))) or bool(HIDDEN.search(attributes))
+    return any(words & OUTSIDE_NAMES and words <= OUTSIDE_NAMES | PLACES for words in _names(attributes)) or bool(HIDDEN.match(attributes))
 
 
 def lines_of(page: str) -> list[tuple[str, int, bool]]:
-    """Text, characters outside links, and whether the page marks it as article, of each line."""
+    """Text, characters outside links, and whether the page marks it as article, of each line.
+
+    An element that encloses an article is never left out, whatever its name;
+    only comments and recommendations after the first article are.
+    """
     lines, text, plain, at = [], [], 0, 0
     article = links = depth = 0
-    skipped = ""
+    skipped, start, further, seen = "", 0, False, False
+    tags, enclosing, k = list(TAG.finditer(page)), set(), -1
 
     def close() -> None:
         nonlocal text, plain
@@ -61,7 +76,8 @@ def lines_of(page: str) -> list[tuple[str, int, bool]]:
             lines.append((line, plain, article > 0))
         text, plain = [], 0
 
-    for found in TAG.finditer(page):
+    while (k := k + 1) < len(tags):
+        found = tags[k]
         if not skipped and found.start() > at:
             text.append(piece := page[at : found.start()])
             plain += 0 if links else len(piece.strip())
@@ -74,6 +90,11 @@ def lines_of(page: str) -> list[tuple[str, int, bool]]:
             # A marked article ends a menu or header that was never closed.
             if tag in ARTICLE and not closing and skipped in ("nav", "header", "head", "menu", "ul"):
                 skipped = ""
+            elif tag in ARTICLE and not closing and not (further and seen):
+                # Read the enclosing element again, this time with its content.
+                enclosing.add(start)
+                k, at, skipped = start - 1, tags[start].start(), ""
+                continue
             elif tag == skipped and tag != "p":
                 depth += -1 if closing else 1
                 skipped = skipped if depth else ""
@@ -84,10 +105,12 @@ def lines_of(page: str) -> list[tuple[str, int, bool]]:
                     continue
             else:
                 continue
-        if not closing and tag not in EMPTY and _outside(tag, found[4], article > 0):
+        seen = seen or tag == "article"
+        if not closing and tag not in EMPTY and k not in enclosing and _outside(tag, found[4], article > 0):
             if tag in BLOCKS:
                 close()
-            skipped, depth = tag, 1
+            skipped, depth, start = tag, 1, k
+            further = tag == "aside" or any(words & FURTHER for words in _names(found[4]))
         elif tag in BLOCKS:
             close()
             if tag in ARTICLE:

@@ -18,6 +18,10 @@ from loanscope.llm.storage import shared_folder
     ("<main><div class='cookie-notice'><div>no</div></div><p>yes<script>var a='<p>no</p>'</script></p><section id=comments><p>no</p></section></main>", "yes"),
     (f"<p><a href=/>Home</a></p><h2>Title</h2><p>{'long ' * 30}</p><p>end</p><ul class=menu><li>no</ul>", f"Title\n{('long ' * 30).strip()}\nend"),
     ("<p>short", "short"),
+    ("<div class='has-sidebar'><div class=overflow-hidden><p aria-hidden=false>yes</p><p hidden>no</p><p style='color:red;display:none'>no</p></div></div>", "yes"),
+    ("<article class='post tag-search'><p>yes</p></article>", "yes"),
+    ("<form id=page><div class=widget><article class=share><p>yes</p></article></div></form><div id=comments><article><p>no</p></article></div>", "yes"),
+    ("<div class=widget><article>one</article></div><div class=widget><article>two</article></div><div class='site-footer'>no</div>", "one\ntwo"),
 ])
 def test_main_text(page, text):
     assert main_text.main_text(page) == text
