@@ -2,9 +2,10 @@
 
 Markup is stripped, and each block element becomes one line. Parts that never
 hold an article, by their element, role or class name, leave no line. The text
-lengths of neighbouring lines are summed in a sliding window: the article begins
-where the sums surge and ends where they dive. Where the page marks its article,
-all lines inside the mark are kept.
+lengths of neighbouring lines are summed in a sliding window: the article's core
+begins where the sums surge and ends where they dive. The core is extended to the
+neighbouring lines of running text. Where the page marks an article that holds a
+good part of the core, the article ends at the mark instead.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from pyspark.sql import functions as F
 
 #: Lines in a window, and the characters outside links from which a window belongs to the article.
 WINDOW, SURGE = 3, 80
+#: A mark around less than this share of the core's text is a teaser's, not the article's.
+MARKED = 0.3
 
 TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|svg|iframe|textarea|title)\b(?:[^>]*>).*?(?:</\1\s*>|\Z)"
@@ -129,15 +132,21 @@ def lines_of(page: str) -> list[tuple[str, int, bool]]:
 def main_text(page: str | None) -> str:
     """The article of a page: its blocks in order, one to a line; empty if there is none."""
     lines = lines_of(page or "")
-    kept = [line for line, _, marked in lines if marked]
-    if kept:
-        return "\n".join(kept)
     sizes = [plain for _, plain, _ in lines]
-    surge = next((k for k in range(len(sizes)) if sum(sizes[k : k + WINDOW]) >= SURGE and sizes[k]), None)
-    if surge is None:
+    # Without a core, the page is short and any running text is its article.
+    dense = [k for k, size in enumerate(sizes) if size and max(sum(sizes[k : k + WINDOW]), sum(sizes[max(0, k + 1 - WINDOW) : k + 1])) >= SURGE]
+    begin, end = (dense[0], dense[-1] + 1) if dense else (0, len(lines))
+    marked = [line for line, _, inside in lines if inside]
+    if marked and sum(plain for _, plain, inside in lines if inside) >= MARKED * sum(sizes[begin:end]):
+        return "\n".join(marked)
+    if not dense:
         return "\n".join(line for line, plain, _ in lines if plain)
-    dive = next(k for k in range(len(sizes), 0, -1) if sum(sizes[max(0, k - WINDOW) : k]) >= SURGE and sizes[k - 1])
-    return "\n".join(line for line, _, _ in lines[surge:dive])
+    running = [2 * plain >= len(line) for line, plain, _ in lines]
+    while begin and running[begin - 1]:
+        begin -= 1
+    while end < len(lines) and running[end]:
+        end += 1
+    return "\n".join(line for line, _, _ in lines[begin:end])
 
 
 def extract(pages: DataFrame) -> DataFrame:

@@ -27,6 +27,16 @@ def test_main_text(page, text):
     assert main_text.main_text(page) == text
 
 
+@pytest.mark.parametrize("sizes", [(500, 10, 10, 10, 10), (30, 15, 10, 500), (10, 10, 10, 10, 300, 10, 10, 10, 10)])
+def test_main_text_keeps_short_blocks_around_the_core(sizes):
+    blocks = ["x" * size for size in sizes]
+    menu = "<p><a href=/>Home</a></p><p><a href=/a>About</a></p><p><a href=/b>Contact</a></p>"
+    page = "".join(f"<p>{block}</p>" for block in blocks)
+    assert main_text.main_text(menu + page + menu) == "\n".join(blocks)
+    assert main_text.main_text(f"<article>A teaser</article>{menu}{page}") == "\n".join(blocks), "the mark is not around the core"
+    assert main_text.main_text(f"<p>{'before ' * 9}</p><article>{page}</article><p>after</p>") == "\n".join(blocks)
+
+
 def test_archives_return_what_was_written(spark):
     rng = np.random.default_rng(0)
     large = "".join(map(chr, rng.integers(97, 123, 17 << 20)))  # a record of over 16 MiB ends differently
