@@ -15,6 +15,7 @@ this doesn't connect meet every other one in a second pass.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,13 +27,19 @@ from loanscope.llm.components import components
 from loanscope.llm.shingles import mixed, shingle_sets, text_groups
 from loanscope.llm.storage import stored
 
-TREES, DEPTH, SKETCH = 8, 5, 256
+DEPTH, SKETCH = 5, 256
+#: Share of the pairs just at the threshold that meet in a node, even if all their nodes branch to the end.
+RECALL = 0.999
 #: Most documents of a node that is compared exhaustively.
 LEAF = 800
 
 _RANDOM = np.random.default_rng(7)
 _PIVOTS = _RANDOM.integers(0, 1 << 64, SKETCH, dtype=np.uint64)
-_TOKENS = _RANDOM.integers(0, 1 << 64, TREES * DEPTH, dtype=np.uint64)
+
+def trees_for(similarity: float) -> int:
+    """Trees that reach the recall: in each one, a pair chooses the same token at every level with its similarity."""
+    missed = 1 - min(similarity, 0.99) ** DEPTH
+    return math.ceil(math.log(1 - RECALL) / math.log(missed))
 
 
 def _minwise(shingles: np.ndarray, pivots: np.ndarray) -> np.ndarray:
@@ -42,36 +49,37 @@ def _minwise(shingles: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return shingles[at]
 
 
-def _features(width: int):
+def _features(width: int, trees: int):
     """Set size, digest, sketch and the node ids along each tree's path, for every document with words."""
+    tokens = np.random.default_rng(8).integers(0, 1 << 64, trees * DEPTH, dtype=np.uint64)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_groups(batches):
             sets = shingle_sets(batch["text"], width)
             digests = [hashlib.blake2b(s, digest_size=16).digest() if len(s) else None for s in sets]
             sketches = [mixed(_minwise(s, _PIVOTS)).astype(np.uint8).tobytes() if len(s) else None for s in sets]
-            paths = np.zeros((len(sets), TREES, DEPTH), dtype=np.uint64)
+            paths = np.zeros((len(sets), trees, DEPTH), dtype=np.uint64)
             for k, s in enumerate(sets):
                 if len(s):
-                    paths[k] = _minwise(s, _TOKENS).reshape(TREES, DEPTH)
-            node = np.arange(1, TREES + 1, dtype=np.uint64)
+                    paths[k] = _minwise(s, tokens).reshape(trees, DEPTH)
+            node = np.arange(1, trees + 1, dtype=np.uint64)
             for level in range(DEPTH):
                 node = paths[:, :, level] = mixed(paths[:, :, level] + mixed(node + np.uint64(level)))
             flat = pa.array(paths.view(np.int64).ravel())
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(list(map(len, sets)), pa.int64()), pa.array(digests, pa.binary()), pa.array(sketches, pa.binary()),
-                 pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1) * TREES * DEPTH, pa.int32()), flat)],
+                 pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1) * trees * DEPTH, pa.int32()), flat)],
                 names=["doc_id", "n", "digest", "sketch", "paths"])
 
     return rows
 
 
-def _nodes(sets: DataFrame, leaf: int) -> DataFrame:
+def _nodes(sets: DataFrame, leaf: int, trees: int) -> DataFrame:
     """``cell`` and ``doc`` of every node with two documents or more that needs no further branching.
 
     ``whole`` is the node and ``cells`` the number of cells into which it is dealt; 1 for most.
     """
-    paths = F.explode(F.expr(f"transform(sequence(0, {TREES - 1}), t -> slice(paths, t * {DEPTH} + 1, {DEPTH}))"))
+    paths = F.explode(F.expr(f"transform(sequence(0, {trees - 1}), t -> slice(paths, t * {DEPTH} + 1, {DEPTH}))"))
     open_nodes, leaves = sets.select("doc", paths.alias("path")), None
     for level in range(1, DEPTH + 1):
         step = open_nodes.select(F.col("path")[0].alias("whole"), "doc", F.expr(f"slice(path, 2, {DEPTH})").alias("path"))
@@ -213,10 +221,11 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, width: int = 5, le
     out, rows that repeat one count once, and other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
-    features = stored(docs.mapInArrow(_features(width), "doc_id long, n long, digest binary, sketch binary, paths array<long>"), "features")
+    trees = trees_for(similarity)
+    features = stored(docs.mapInArrow(_features(width, trees), "doc_id long, n long, digest binary, sketch binary, paths array<long>"), "features")
     classes = stored(features.where("n > 0").groupBy("digest", "n").agg(F.min("doc_id").alias("doc")), "classes")
     sets = features.join(classes.select(F.col("doc").alias("doc_id")), "doc_id", "left_semi").withColumnRenamed("doc_id", "doc")
-    nodes = _nodes(sets.select("doc", "paths"), leaf)
+    nodes = _nodes(sets.select("doc", "paths"), leaf, trees)
     sketches = sets.select("doc", "n", "sketch")
 
     # Nodes dealt into several cells get their smallest document in each of them.

@@ -57,6 +57,13 @@ def test_near_duplicates_equal_all_pairs(spark, rows, leaf):
     assert all(r.kept == (r.doc_id == r.component_id) for r in found) and len(found) == len(rows)
 
 
+@pytest.mark.parametrize("similarity", [0.8, 0.85, 0.95, 1.0])
+def test_nearly_all_pairs_at_the_threshold_share_a_whole_path(similarity):
+    pairs, trees = 20_000, near_duplicates.trees_for(similarity)
+    same = np.random.default_rng(6).random((pairs, trees, near_duplicates.DEPTH)) < similarity
+    assert same.all(axis=2).any(axis=1).mean() > 0.998
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DOCS)
     items = spark.createDataFrame([], "item_id long, text string")
