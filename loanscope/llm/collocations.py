@@ -6,22 +6,24 @@ its last and without its first word) were proposed: these are the proposed phras
 their negative border. If a phrase of the border turns out frequent, phrases around it
 may have been missed, so a further pass counts those, until nothing new is frequent.
 
-Proposed phrases travel to the tasks as a bit table of fixed size. Phrases that share a
-bit only cause a few needless counts; every count is of real words and exact.
+Phrases are counted by 64-bit hashes; only those that prove frequent are read out as
+text. Sets of phrases travel to the tasks as bit tables of fixed size. Phrases that share
+a bit only cause a few needless counts and never a missing one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanscope.llm.shingles import BYTE_VALUES, mixed, span_hashes, text_groups
 from loanscope.llm.storage import stored
 
+WORD = r"[^\x20\x09.,;:!?\x0A-\x0D]+"
 LONGEST = 4
 SAMPLE = 0.125
 #: The table of proposed phrases has 2**TABLE_BITS bits (8 MB).
@@ -33,8 +35,8 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 _LOWER[ord("\t")] = ord(" ")
 
-COUNTED = pa.schema([("lang", pa.string()), ("words", pa.int32()), ("phrase", pa.string()), ("hash", pa.int64()), ("known", pa.bool_()), ("a", pa.int64())])
-COUNTED_SQL = "lang string, words int, phrase string, hash long, known boolean, a long"
+#: A task adds up this many phrases before it hands them on.
+HELD = 1 << 22
 
 
 class Words:
@@ -91,64 +93,70 @@ def _table(spark: SparkSession, hashes: DataFrame) -> np.ndarray:
     return table
 
 
-def proposed(docs: DataFrame, longest: int, least: int) -> DataFrame:
-    """Column ``hash`` of the phrases that ``docs`` holds ``least`` times or more."""
+def _summed(batches: Iterator[pa.RecordBatch], hashes_by_size: Callable[[Words], Iterator[tuple[int, np.ndarray]]]) -> Iterator[pa.RecordBatch]:
+    """The phrases of all texts, added up, as rows of ``words``, ``hash`` and ``a``."""
+    held: dict[int, list[np.ndarray]] = {}
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_groups(batches):
-            found = [hashes[whole] for _, hashes, whole in Words(batch["lang"], batch["text"]).phrases(longest)]
-            hashes, counts = np.unique(np.concatenate(found), return_counts=True)
-            yield pa.record_batch([hashes.view(np.int64), counts], names=["hash", "a"])
+    def rows() -> Iterator[pa.RecordBatch]:
+        for size, parts in held.items():
+            hashes, counts = np.unique(np.concatenate(parts), return_counts=True)
+            yield pa.record_batch([np.full(len(hashes), size, np.int32), hashes.view(np.int64), counts], names=["words", "hash", "a"])
+        held.clear()
 
-    return docs.mapInArrow(count, "hash long, a long").groupBy("hash").agg(F.sum("a").alias("a")).where(F.col("a") >= least).select("hash")
+    for batch in text_groups(batches):
+        for size, hashes in hashes_by_size(Words(batch["lang"], batch["text"])):
+            held.setdefault(size, []).append(hashes)
+        if sum(len(h) for parts in held.values() for h in parts) > HELD:
+            yield from rows()
+    yield from rows()
 
 
-def counted(docs: DataFrame, longest: int, least: int, known: np.ndarray, before: np.ndarray | None = None) -> DataFrame:
-    """Exact counts ``a`` of the phrases whose parts are ``known``, where at least ``least``.
+def counted(docs: DataFrame, longest: int, least: int, known: np.ndarray | None = None, before: np.ndarray | None = None) -> DataFrame:
+    """``words``, ``hash`` and exact count ``a`` of the phrases whose parts are ``known``, where at least ``least``.
 
-    Without ``before`` all single words are counted too, and a row with an empty
-    phrase has the number of words of each language. With it only phrases are
-    counted whose parts were not both known before.
+    With ``before`` only phrases are counted whose parts were not both known
+    then; without it all single words are counted too. Without ``known`` all phrases are.
     """
 
-    def rows(words: Words) -> Iterator[pa.RecordBatch]:
-        if before is None:
-            totals = np.bincount(words.lang, minlength=len(words.names))
-            yield pa.record_batch([words.names, np.zeros(len(totals), np.int32), [""] * len(totals), np.zeros(len(totals), np.int64), np.ones(len(totals), bool), totals], schema=COUNTED)
+    def phrases(words: Words) -> Iterator[tuple[int, np.ndarray]]:
         inside = was = None
         for size, hashes, whole in words.phrases(longest):
-            if size > 1:
+            if size > 1 and known is not None:
                 whole = whole & inside[:-1] & inside[1:]
-                if before is not None:
-                    whole &= ~(was[:-1] & was[1:])
+            if size > 1 and before is not None:
+                whole = whole & ~(was[:-1] & was[1:])
             if size > 1 or before is None:
-                first = np.flatnonzero(whole)
-                found, at, counts = np.unique(hashes[first], return_index=True, return_counts=True)
-                first = first[at]
-                yield pa.record_batch([words.names.take(pa.array(words.lang[first])), np.full(len(first), size, np.int32), words.texts(first, size), found.view(np.int64), _member(known, found), counts], schema=COUNTED)
-            inside = _member(known, hashes)
+                yield size, hashes[whole]
+            inside = None if known is None else _member(known, hashes)
             was = None if before is None else _member(before, hashes)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_groups(batches):
-            yield from rows(Words(batch["lang"], batch["text"]))
+    sums = docs.mapInArrow(lambda batches: _summed(batches, phrases), "words int, hash long, a long")
+    return sums.groupBy("words", "hash").agg(F.sum("a").alias("a")).where(F.col("a") >= least)
+
+
+def _unknown(found: DataFrame, known: np.ndarray) -> DataFrame:
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(~_member(known, batch["hash"].to_numpy().view(np.uint64))))
 
-    sums = docs.mapInArrow(count, COUNTED_SQL).groupBy("lang", "words", "phrase", "hash", "known").agg(F.sum("a").alias("a"))
-    return sums.where((F.col("a") >= least) | (F.col("words") == 0))
+    return found.select("hash").mapInArrow(keep, "hash long")
+
+
+def drawn(docs: DataFrame, sample: float) -> DataFrame:
+    return docs.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < round(sample * (1 << 20)))
 
 
 def frequent_phrases(docs: DataFrame, least: int = 30, longest: int = LONGEST, sample: float = SAMPLE) -> DataFrame:
-    """``lang``, ``words``, ``phrase`` and exact count ``a`` of all phrases of up to ``longest`` words found ``least`` times or more.
+    """``words``, ``hash`` and exact count ``a`` of all phrases of up to ``longest`` words found ``least`` times or more.
 
     ``docs`` has ``lang`` and ``text``. ``sample`` is the share of rows that
     propose phrases; it changes the work but never the result.
     """
     spark = docs.sparkSession
-    drawn = docs.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < round(sample * (1 << 20)))
-    known = _table(spark, proposed(drawn, longest - 1, max(2, round(least * sample / 2))))
+    known = _table(spark, counted(drawn(docs, sample), longest - 1, max(2, round(least * sample / 2))))
     found = [stored(counted(docs, longest, least, known), "phrases")]
     while True:
-        missed = found[-1].where(f"not known and words < {longest}").select("hash")
+        missed = stored(_unknown(found[-1].where(F.col("words") < longest), known), "missed")
         if missed.isEmpty():
             break
         before, known = known, known | _table(spark, missed)
@@ -156,11 +164,57 @@ def frequent_phrases(docs: DataFrame, least: int = 30, longest: int = LONGEST, s
     out = found[0]
     for more in found[1:]:
         out = out.unionByName(more)
-    return out.select("lang", "words", "phrase", "a")
+    return out
 
 
-def _part(first: Column | int, size: Column | int) -> Column:
-    return F.array_join(F.slice(F.split("phrase", " "), first, size), " ")
+def phrase_texts(docs: DataFrame, wanted: DataFrame, longest: int = LONGEST) -> DataFrame:
+    """``hash``, ``lang`` and ``phrase`` of those ``wanted`` phrases of two words or more that ``docs`` holds."""
+    table = _table(docs.sparkSession, wanted)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(0, dtype=np.uint64)
+        for batch in text_groups(batches):
+            words = Words(batch["lang"], batch["text"])
+            for size, hashes, whole in words.phrases(longest):
+                if size > 1:
+                    first = np.flatnonzero(whole & _member(table, hashes))
+                    found, at = np.unique(hashes[first], return_index=True)
+                    new = ~np.isin(found, seen, assume_unique=True)
+                    first = first[at[new]]
+                    seen = np.union1d(seen, found[new]) if len(seen) < HELD else found[new]
+                    yield pa.record_batch([found[new].view(np.int64), words.names.take(pa.array(words.lang[first])), words.texts(first, size)], names=["hash", "lang", "phrase"])
+
+    texts = docs.mapInArrow(read, "hash long, lang string, phrase string")
+    texts = texts.groupBy("hash").agg(F.min(F.struct("lang", "phrase")).alias("text")).select("hash", "text.lang", "text.phrase")
+    return texts.join(wanted, "hash", "left_semi")
+
+
+def _parts(phrases: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """For each phrase the hashes ``left`` and ``right`` of each cut ``k``, and those of the shorter phrases ``inside`` it."""
+
+    def places(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray, list[np.ndarray]]]:
+        words = Words(batch["lang"], batch["phrase"])
+        hashes = [h for _, h, _ in words.phrases(LONGEST - 1)]
+        count = batch["words"].to_numpy()
+        first = np.cumsum(count) - count
+        for size in range(2, LONGEST + 1):
+            rows = np.flatnonzero(count == size)
+            yield size, rows, first[rows], hashes
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for size, rows, first, hashes in places(batch):
+                for k in range(1, size):
+                    yield pa.record_batch([batch["hash"].take(pa.array(rows)), np.full(len(rows), k, np.int32), hashes[k - 1][first].view(np.int64), hashes[size - k - 1][first + k].view(np.int64)], names=["hash", "k", "left", "right"])
+
+    def inside(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for size, rows, first, hashes in places(batch):
+                for part in range(2, size):
+                    for k in range(size - part + 1):
+                        yield pa.record_batch([hashes[part - 1][first + k].view(np.int64), batch["a"].take(pa.array(rows))], names=["hash", "longer"])
+
+    return phrases.mapInArrow(cut, "hash long, k int, left long, right long"), phrases.mapInArrow(inside, "hash long, longer long")
 
 
 def collocations(docs: DataFrame, least: int = 30, best: int = 2000, sample: float = SAMPLE) -> DataFrame:
@@ -177,24 +231,26 @@ def collocations(docs: DataFrame, least: int = 30, best: int = 2000, sample: flo
     """
     docs = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.coalesce(F.col("text"), F.lit("")).alias("text"))
     counts = frequent_phrases(docs, least, LONGEST, sample)
-    phrases = counts.where("words > 1")
-    cuts = phrases.select("*", F.explode(F.sequence(F.lit(1), F.col("words") - 1)).alias("k"))
-    cuts = cuts.select("lang", "phrase", "a", "k", _part(1, F.col("k")).alias("left"), _part(F.col("k") + 1, F.col("words")).alias("right"))
+    longer = counts.where("words > 1").select("hash")
+    # Most frequent phrases stand in the sample too, so the pass over all rows reads few texts.
+    texts = stored(phrase_texts(drawn(docs, sample), longer), "texts")
+    texts = texts.unionByName(stored(phrase_texts(docs, longer.join(texts, "hash", "left_anti")), "texts"))
+    phrases = stored(texts.join(counts, "hash"), "phrases")
+    cuts, inside = _parts(phrases)
     for side, count in (("left", "l"), ("right", "r")):
-        cuts = cuts.join(counts.select("lang", F.col("phrase").alias(side), F.col("a").alias(count)), ["lang", side])
-    score = F.expr("cast(2000000 as decimal(38,0)) * cast(a as decimal(20,0)) div (cast(l as decimal(20,0)) + cast(r as decimal(20,0)))")
-    scored = cuts.groupBy("lang", "phrase", "a").agg(F.min(F.struct(score.alias("score"), "k", "l", "r")).alias("cut"))
-    parts = F.filter(F.flatten(F.transform(F.sequence(F.lit(2), F.col("words") - 1), lambda size: F.transform(
-        F.sequence(F.lit(1), F.col("words") - size + 1), lambda first: _part(first, size)))), lambda part: part != "")
-    around = phrases.where("words > 2").select("lang", "a", F.explode(parts).alias("phrase")).groupBy("lang", "phrase").agg(F.max("a").alias("longer"))
-    alone = scored.join(around, ["lang", "phrase"], "left").where("longer is null or cast(100 as decimal(38,0)) * longer < cast(80 as decimal(38,0)) * a")
+        cuts = cuts.join(counts.select(F.col("hash").alias(side), F.col("a").alias(count)), side)
+    exact = lambda column: F.col(column).cast("decimal(20,0)")
+    scored = phrases.join(cuts, "hash").withColumn("score", F.expr("cast(2000000 as decimal(38,0)) * cast(a as decimal(20,0)) div (cast(l as decimal(20,0)) + cast(r as decimal(20,0)))"))
+    weakest = scored.groupBy("hash", "lang", "phrase", "a").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut"))
+    around = inside.groupBy("hash").agg(F.max("longer").alias("longer"))
+    alone = weakest.join(around, "hash", "left").where(F.col("longer").isNull() | (100 * exact("longer") < 80 * exact("a")))
     flat = alone.select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score")
     order = [F.desc("score"), F.desc("a"), "phrase"]
     # The best of each of 64 shares first, so that no task ranks a whole language.
     share = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(64))).orderBy(*order)
     short = flat.withColumn("rank", F.row_number().over(share)).where(F.col("rank") <= best)
     ranked = short.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order)).cast("long")).where(F.col("rank") <= best)
-    totals = counts.where("words = 0").select("lang", F.col("a").alias("n"))
+    totals = docs.groupBy("lang").agg(F.sum(F.regexp_count("text", F.lit(WORD))).alias("n"))
     return ranked.join(totals, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
 
 
