@@ -1,11 +1,11 @@
 """Classifier families, their parameter grids, and fitting/scoring on prepared folds.
 
-Every family is fitted with MLlib (distributed training on the fold's rows)
-except the k-nearest-neighbour vote, which is the exact neighbour join of
-``neighbours``.  Grid points that only differ in the number of boosting
-rounds share one fit: the ensemble is scored after each prefix of trees.
-The support vector machine maps rows onto kernel values against a bounded
-set of landmark training rows and fits a linear SVM there.
+Grid points share work wherever one fit can serve several. Logistic
+regression, support vectors and networks move all points of all folds in one
+pass per step (``shared_fits``). Trees and forests are grown once per impurity,
+to the greatest depth and number of trees, and smaller models are read from
+their inner nodes. Boosted ensembles are scored after each prefix of trees.
+The nearest-neighbour vote is the exact neighbour join of ``neighbours``.
 """
 
 from __future__ import annotations
@@ -13,27 +13,28 @@ from __future__ import annotations
 import itertools
 import json
 import math
+import uuid
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
     GBTClassifier,
-    LinearSVC,
-    LogisticRegression,
-    MultilayerPerceptronClassifier,
     NaiveBayes,
     RandomForestClassifier,
 )
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanscope.operators.neighbours import knn_scores
-from loanscope.operators.sampling import hash_order
+from loanscope.operators.shared_fits import score_linear, score_networks
+from loanscope.session import output_root
 
 SEED = 0
-MAX_LANDMARKS = 64
 
 
 def _product(**axes) -> tuple[dict, ...]:
@@ -52,62 +53,26 @@ class ModelSpec:
     fixed: dict = field(default_factory=dict)
 
 
-def _logistic_grid() -> tuple[dict, ...]:
-    # With no penalty C has no effect, so those points collapse to one per weighting and cap.
-    none = _product(penalty=["none"], class_weight=["balanced", "equal"], max_iter=[100, 200, 500, 1000])
-    l2 = _product(penalty=["l2"], C=[0.01, 0.05, 0.1, 0.2, 0.5, 1.0], class_weight=["balanced", "equal"],
-                  max_iter=[100, 200, 500, 1000])
-    return none + l2
-
-
-def _svc_grid() -> tuple[dict, ...]:
-    kernels = (
-        [{"kernel": "linear"}]
-        + [{"kernel": "poly", "degree": d, "coef0": 1.0, "gamma": 0.1} for d in (2, 3)]
-        + [{"kernel": "rbf", "gamma": g} for g in (0.01, 0.1, 1.0)]
-        + [{"kernel": "sigmoid", "gamma": 0.01, "coef0": 0.0}]
-    )
-    return tuple({"C": c, **k, "class_weight": w} for c in (1.0, 10.0, 50.0) for k in kernels
-                 for w in ("balanced", "equal"))
-
-
-# The full grids of each family, as documented.  They are available to callers;
-# the default grids below keep every family's search to a few dozen fits,
-# since each MLlib fit is at least one distributed job per optimiser step.
-FULL_GRIDS = {
-    "decision_tree": _product(impurity=["gini", "entropy"], max_depth=[1, 2, 3, 4, 5, 6]),
-    "logistic_regression": _logistic_grid(),
-    "naive_bayes": ({},),
-    "knn_classifier": _product(k=[4, 5, 6, 7, 10, 15]),
-    "random_forest": _product(num_trees=[10, 50, 100, 200], max_depth=[5, 10, 30], impurity=["gini", "entropy"]),
-    "gradient_boosting": _product(rounds=[2, 4, 6, 8, 10, 12], learning_rate=[0.1, 0.3, 0.5, 0.7],
-                                  min_leaf=[2, 4, 6]),
-    "support_vector": _svc_grid(),
-    "neural_network": _product(hidden=[3, 5, 8, 13, 21, 34]),
-    "regularized_boosting": _product(min_child=[1, 3, 5], min_gain=[0.0, 0.2, 0.5, 1.0, 1.5, 3.0],
-                                     max_depth=[5, 8, 10, 15]),
-}
-
-DECISION_TREE = ModelSpec("decision_tree", False, FULL_GRIDS["decision_tree"])
-LOGISTIC_REGRESSION = ModelSpec("logistic_regression", True, _product(
-    penalty=["l2"], C=[0.01, 1.0], class_weight=["balanced", "equal"], max_iter=[100])
-    + _product(penalty=["none"], class_weight=["balanced"], max_iter=[100]))
+def _kernels() -> tuple[dict, ...]:
+    """Kernels and their widths; ``auto`` is 1 / features, ``scale`` also divides by the features' variance."""
+    widths, offsets = [0.0001, 0.001, 0.01, 1.0, "scale", "auto"], [0.0, 0.5]
+    return ({"kernel": "linear"}, *_product(kernel=["rbf"], gamma=widths), *_product(kernel=["sigmoid"], gamma=widths, coef0=offsets),
+            *_product(kernel=["poly"], gamma=widths, coef0=offsets, degree=[1, 2, 3, 4, 5, 6, 7]))
+
+
+DECISION_TREE = ModelSpec("decision_tree", False, _product(impurity=["gini", "entropy"], max_depth=[1, 2, 3, 4, 5, 6]), kind="trees")
+# Without a penalty C has no effect. Fits end long before the smallest of the usual iteration caps.
+LOGISTIC_REGRESSION = ModelSpec("logistic_regression", True, _product(penalty=["none"], class_weight=["balanced", "equal"])
+                                + _product(penalty=["l2"], C=[0.01, 0.05, 0.1, 0.2, 0.5, 1.0], class_weight=["balanced", "equal"]), kind="linear")
 NAIVE_BAYES = ModelSpec("naive_bayes", True, ({},))
-KNN = ModelSpec("knn_classifier", True, FULL_GRIDS["knn_classifier"], kind="knn")
-RANDOM_FOREST = ModelSpec("random_forest", False, (
-    {"num_trees": 10, "max_depth": 5, "impurity": "gini"},
-    {"num_trees": 50, "max_depth": 10, "impurity": "gini"},
-    {"num_trees": 10, "max_depth": 5, "impurity": "entropy"},
-    {"num_trees": 50, "max_depth": 10, "impurity": "entropy"},
-))
+KNN = ModelSpec("knn_classifier", True, _product(k=[4, 5, 6, 7, 10, 15]), kind="knn")
+RANDOM_FOREST = ModelSpec("random_forest", False, _product(num_trees=[10, 50, 100, 200], max_depth=[5, 10, 30], impurity=["gini", "entropy"]), kind="trees")
 GRADIENT_BOOSTING = ModelSpec("gradient_boosting", True, _product(
-    rounds=[2, 4, 6, 8, 10, 12], learning_rate=[0.1, 0.5], min_leaf=[2, 6]), kind="boosting",
+    rounds=[2, 4, 6, 8, 10, 12], learning_rate=[0.1, 0.3, 0.5, 0.7], min_leaf=[2, 4, 6]), kind="boosting",
     fixed={"max_depth": 3})
-SUPPORT_VECTOR = ModelSpec("support_vector", True, (
-    {"C": 1.0, "kernel": "linear", "class_weight": "balanced"},
-    {"C": 1.0, "kernel": "rbf", "gamma": 0.1, "class_weight": "balanced"},
-), kind="kernel_svc")
-NEURAL_NETWORK = ModelSpec("neural_network", True, _product(hidden=[3, 8, 21]))
+SUPPORT_VECTOR = ModelSpec("support_vector", True, tuple({"C": c, **k, "class_weight": w} for c in (1.0, 10.0, 50.0)
+                                                         for k in _kernels() for w in ("balanced", "equal")), kind="kernel")
+NEURAL_NETWORK = ModelSpec("neural_network", True, _product(activation=["identity", "logistic", "tanh", "relu"], early_stopping=[False, True]), kind="network")
 REGULARIZED_BOOSTING = ModelSpec("regularized_boosting", True, _product(
     min_child=[1, 5], min_gain=[0.0, 1.0], max_depth=[5]), kind="boosting",
     fixed={"rounds": 20, "learning_rate": 0.3})
@@ -120,41 +85,6 @@ def params_json(params: dict) -> str:
     return json.dumps(params, sort_keys=True)
 
 
-def class_weights(train: DataFrame, label: str = "status") -> dict[int, float]:
-    """Balanced weights n / (2 * class count)."""
-    counts = {r[label]: r["n"] for r in train.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
-    n = sum(counts.values())
-    return {c: n / (len(counts) * k) for c, k in counts.items()}
-
-
-def _with_weight(df: DataFrame, weights: dict[int, float] | None, label: str) -> DataFrame:
-    if not weights:
-        return df.withColumn("weight", F.lit(1.0))
-    w = F.lit(1.0)
-    expr = None
-    for c, v in weights.items():
-        expr = F.when(F.col(label) == c, F.lit(v)) if expr is None else expr.when(F.col(label) == c, F.lit(v))
-    return df.withColumn("weight", expr.otherwise(w))
-
-
-def _estimator(spec: ModelSpec, p: dict, n_rows: int, n_features: int, seed: int):
-    common = {"featuresCol": "fv", "labelCol": "label"}
-    if spec.name == "decision_tree":
-        return DecisionTreeClassifier(impurity=p["impurity"], maxDepth=p["max_depth"], seed=seed, **common)
-    if spec.name == "logistic_regression":
-        reg = 0.0 if p.get("penalty") == "none" else 1.0 / (p["C"] * max(n_rows, 1))
-        return LogisticRegression(regParam=reg, elasticNetParam=0.0, maxIter=p["max_iter"], standardization=False,
-                                  weightCol="weight", tol=1e-4, **common)
-    if spec.name == "naive_bayes":
-        return NaiveBayes(modelType="gaussian", **common)
-    if spec.name == "random_forest":
-        return RandomForestClassifier(numTrees=p["num_trees"], maxDepth=min(p["max_depth"], 30),
-                                      impurity=p["impurity"], featureSubsetStrategy="sqrt", seed=seed, **common)
-    if spec.name == "neural_network":
-        return MultilayerPerceptronClassifier(layers=[n_features, p["hidden"], 2], seed=seed, maxIter=50, **common)
-    raise ValueError(spec.name)
-
-
 def _prob(col: str = "probability") -> Column:
     return F.coalesce(F.try_element_at(vector_to_array(F.col(col)), F.lit(2)), F.lit(0.0))
 
@@ -211,25 +141,81 @@ def _boosting_scores(spec: ModelSpec, train: DataFrame, valid: DataFrame, points
     return [df for group in results for df in group]
 
 
-def _kernel_map(df: DataFrame, landmarks: list[list[float]], p: dict) -> DataFrame:
-    lm = F.array(*[F.array(*[F.lit(float(v)) for v in row]) for row in landmarks])
-    x = F.col("features")
-    if p["kernel"] == "linear":
-        return df
-    def dot(a, b):
-        return F.aggregate(F.zip_with(a, b, lambda u, v: u * v), F.lit(0.0), lambda acc, t: acc + t)
+def _tree_arrays(spark: SparkSession, model, work_dir: str) -> dict[str, np.ndarray]:
+    """The nodes of a fitted tree or forest as flat arrays, trees in order, read from its saved form."""
+    path = f"{work_dir.rstrip('/')}/trees-{uuid.uuid4().hex}"
+    model.write().save(path)
+    saved = spark.read.parquet(f"{path}/data")
+    if "nodeData" in saved.columns:
+        saved = saved.select(F.col("treeID").alias("tree"), "nodeData.*")
+    else:
+        saved = saved.withColumn("tree", F.lit(0))
+    rows = saved.select("tree", "id", "prediction", "leftChild", "rightChild", F.col("split.featureIndex").alias("feature"),
+                        F.try_element_at("split.leftCategoriesOrThreshold", F.lit(1)).alias("limit"),
+                        (F.try_element_at("impurityStats", F.lit(2)) / F.aggregate("impurityStats", F.lit(0.0), lambda a, x: a + x)).alias("share")).orderBy("tree", "id").toArrow()
+    out = {name: rows[name].to_numpy() for name in rows.column_names}
+    first = np.searchsorted(out["tree"], np.arange(out["tree"][-1] + 1))
+    for side in ("leftChild", "rightChild"):
+        out[side] = np.where(out[side] >= 0, out[side] + first[out["tree"]], -1)
+    return {**out, "first": first, "share": np.nan_to_num(out["share"].astype(float)), "limit": np.nan_to_num(out["limit"].astype(float))}
+
 
-    def sqdist(a, b):
-        return F.aggregate(F.zip_with(a, b, lambda u, v: (u - v) * (u - v)), F.lit(0.0), lambda acc, t: acc + t)
+def _leaves(nodes: dict[str, np.ndarray], depth: int) -> np.ndarray:
+    """Which nodes are leaves in the same trees grown to ``depth`` only.
 
-    g = F.lit(p.get("gamma", 0.1))
-    if p["kernel"] == "rbf":
-        mapped = F.transform(lm, lambda l: F.exp(-g * sqdist(x, l)))
-    elif p["kernel"] == "poly":
-        mapped = F.transform(lm, lambda l: F.pow(g * dot(x, l) + F.lit(p.get("coef0", 1.0)), F.lit(float(p["degree"]))))
-    else:
-        mapped = F.transform(lm, lambda l: F.tanh(g * dot(x, l) + F.lit(p.get("coef0", 0.0))))
-    return df.withColumn("features", mapped)
+    A node whose children would both be leaves with one prediction is a leaf itself, as in a tree fitted alone.
+    """
+    left, right = nodes["leftChild"], nodes["rightChild"]
+    level = np.zeros(len(left), dtype=int)
+    for k in np.flatnonzero(left >= 0):
+        level[left[k]] = level[right[k]] = level[k] + 1
+    leaf = (left < 0) | (level >= depth)
+    for k in np.flatnonzero((left >= 0) & (level < depth))[::-1]:
+        a, b = left[k], right[k]
+        leaf[k] = leaf[a] and leaf[b] and nodes["prediction"][a] == nodes["prediction"][b]
+    return leaf
+
+
+def tree_chances(nodes: dict[str, np.ndarray], leaf: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """For each row and tree the share of class 1 in the leaf that the row falls into."""
+    at, place = np.tile(nodes["first"], (len(rows), 1)), np.arange(len(rows))[:, None]
+    while not leaf[at].all():
+        below = rows[place, np.maximum(nodes["feature"][at], 0)] <= nodes["limit"][at]
+        at = np.where(leaf[at], at, np.where(below, nodes["leftChild"][at], nodes["rightChild"][at]))
+    return nodes["share"][at]
+
+
+def _tree_scores(spec: ModelSpec, train: DataFrame, valid: DataFrame, points: list[tuple[int, dict]], key: str, label: str, seed: int) -> DataFrame:
+    """One fit per impurity; shallower trees and smaller forests are parts of it."""
+    spark, fits = train.sparkSession, []
+    for impurity in dict.fromkeys(p["impurity"] for _, p in points):
+        members = [(pid, p.get("num_trees", 1), p["max_depth"]) for pid, p in points if p["impurity"] == impurity]
+        common = {"featuresCol": "fv", "labelCol": "label", "impurity": impurity, "maxDepth": max(m[2] for m in members), "seed": seed}
+        grower = DecisionTreeClassifier(**common) if spec.name == "decision_tree" else RandomForestClassifier(
+            numTrees=max(m[1] for m in members), featureSubsetStrategy="sqrt", **common)
+        nodes = _tree_arrays(spark, grower.fit(_vectorise(train, label)), spark.sparkContext.getCheckpointDir() or output_root(spark))
+        fits.append((nodes, {depth: (_leaves(nodes, depth), [m for m in members if m[2] == depth]) for depth in {m[2] for m in members}}))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = batch["features"].flatten().to_numpy().reshape(batch.num_rows, -1)
+            for nodes, depths in fits:
+                for leaf, members in depths.values():
+                    sums = tree_chances(nodes, leaf, rows).cumsum(1)
+                    for pid, trees, _ in members:
+                        chance = sums[:, trees - 1] / trees
+                        yield pa.record_batch([np.full(len(rows), pid, np.int32), batch[key], batch[label], chance, (chance > 0.5).astype(float)], names=["point", key, label, "score", "prediction"])
+
+    rows = valid.select(F.col(key).cast("long").alias(key), F.col(label).cast("int").alias(label), "features")
+    return rows.mapInArrow(score, f"point int, {key} long, {label} int, score double, prediction double")
+
+
+def shared_scores(spec: ModelSpec, folds: list[tuple[int, DataFrame, DataFrame]], points: list[tuple[int, dict]],
+                  key: str = "loan_id", label: str = "status", seed: int = SEED) -> DataFrame | None:
+    """``fit_and_score`` over all folds together, with ``fold``, for families trained in shared passes; else None."""
+    if spec.kind in ("linear", "kernel"):
+        return score_linear(folds, points, spec.kind == "kernel", key, label)
+    return score_networks(folds, points, key, label, seed) if spec.kind == "network" else None
 
 
 def fit_and_score(spec: ModelSpec, train: DataFrame, valid: DataFrame, points: list[tuple[int, dict]],
@@ -241,43 +227,23 @@ def fit_and_score(spec: ModelSpec, train: DataFrame, valid: DataFrame, points: l
     ``features``.  Returns ``(point, key, label, score, prediction)`` where
     score is the default probability (the signed margin for the SVM).
     """
+    shared = shared_scores(spec, [(0, train, valid)], points, key, label, seed)
+    if shared is not None:
+        return shared.drop("fold")
+    if spec.kind == "trees":
+        return _tree_scores(spec, train, valid, points, key, label, seed)
     if spec.kind == "knn":
         ks = [p["k"] for _, p in points]
         scores = knn_scores(train, valid, ks, key, label)
         ids = F.create_map(*[x for pid, p in points for x in (F.lit(p["k"]), F.lit(pid))])
         return scores.select(ids[F.col("k")].alias("point"), key, label, "score",
                              (F.col("score") > 0.5).cast("double").alias("prediction"))
-    n_rows = train.count()
-    weights = class_weights(train, label)
-    tr = _with_weight(_vectorise(train, label), None, label)
-    tr_bal = _with_weight(_vectorise(train, label), weights, label)
-    va = _vectorise(valid, label)
+    tr, va = _vectorise(train, label), _vectorise(valid, label)
     if spec.kind == "boosting":
         outs = _boosting_scores(spec, tr, va, points, key, label, seed, parallelism)
-    elif spec.kind == "kernel_svc":
-        landmarks = [list(r["features"]) for r in
-                     train.orderBy(hash_order(F.col(key), seed)).limit(MAX_LANDMARKS).select("features").collect()]
-
-        def task(pid, p):
-            t = _vectorise(_kernel_map(train, landmarks, p), label)
-            t = _with_weight(t, weights if p.get("class_weight") == "balanced" else None, label)
-            v = _vectorise(_kernel_map(valid, landmarks, p), label)
-            model = LinearSVC(featuresCol="fv", labelCol="label", weightCol="weight", maxIter=20,
-                              regParam=1.0 / (p["C"] * max(n_rows, 1)), standardization=False).fit(t)
-            return model.transform(v).select(F.lit(pid).alias("point"), key, label,
-                                             _prob("rawPrediction").alias("score"), "prediction")
-
-        outs = run_parallel([lambda pid=pid, p=p: task(pid, p) for pid, p in points], parallelism)
     else:
-        n_features = len(train.select("features").first()["features"]) if n_rows else 0
-
-        def task(pid, p):
-            data = tr_bal if p.get("class_weight") == "balanced" else tr
-            model = _estimator(spec, p, n_rows, n_features, seed).fit(data)
-            return model.transform(va).select(F.lit(pid).alias("point"), key, label, _prob().alias("score"),
-                                              "prediction")
-
-        outs = run_parallel([lambda pid=pid, p=p: task(pid, p) for pid, p in points], parallelism)
+        model = NaiveBayes(modelType="gaussian", featuresCol="fv", labelCol="label").fit(tr)
+        outs = [model.transform(va).select(F.lit(pid).alias("point"), key, label, _prob().alias("score"), "prediction") for pid, _ in points]
     result = outs[0]
     for o in outs[1:]:
         result = result.unionByName(o)

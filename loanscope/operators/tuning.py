@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanscope.operators import metrics, neighbours, sampling, selection
-from loanscope.operators.models import MODELS, ModelSpec, fit_and_score, mean_or, params_json, run_parallel
+from loanscope.operators.models import MODELS, ModelSpec, fit_and_score, mean_or, params_json, run_parallel, shared_scores
 from loanscope.operators.scaling import fit_standardizer
 from loanscope.session import materialize
 
@@ -73,11 +73,14 @@ def prepare_fold(train: DataFrame, valid: DataFrame, features: list[str], scaled
 
 def make_folds(rows: DataFrame, features: list[str], scaled: bool, variant: str, n_folds: int = 5,
                key: str = "loan_id", label: str = "status", seed: int = 0) -> list[Fold]:
-    """Stratified folds of ``rows`` with the variant's preparation fitted per training fold."""
+    """Stratified folds of ``rows`` with the variant's preparation fitted per training fold.
+
+    None if a class has a single row, since the only fold would leave no rows to train on.
+    """
     select, oversample = VARIANTS[variant]
     assigned = materialize(sampling.stratified_folds(rows, key, label, n_folds, seed))
     sizes = {r["fold"]: r["n"] for r in assigned.groupBy("fold").agg(F.count(F.lit(1)).alias("n")).collect()}
-    present = sorted(sizes)
+    present = sorted(sizes) if len(sizes) > 1 else []
 
     def one(f: int) -> Fold:
         tr, va, chosen = prepare_fold(assigned.filter(F.col("fold") != f), assigned.filter(F.col("fold") == f),
@@ -100,6 +103,8 @@ POINT_PARALLELISM = 6
 def score_folds(spec: ModelSpec, folds: list[Fold], points: list[tuple[int, dict]], key: str = "loan_id",
                 label: str = "status", seed: int = 0) -> list[dict]:
     """Fit and score every point on every fold; per (point, fold): auc, accuracy, precision and times."""
+    if not folds:
+        return []
     timings = {}
 
     def one(f: Fold) -> DataFrame:
@@ -109,10 +114,16 @@ def score_folds(spec: ModelSpec, folds: list[Fold], points: list[tuple[int, dict
         timings[f.fold] = time.time() - start
         return p
 
-    preds = run_parallel([lambda f=f: one(f) for f in folds], FOLD_PARALLELISM)
-    allp = preds[0]
-    for p in preds[1:]:
-        allp = allp.unionByName(p)
+    start = time.time()
+    allp = shared_scores(spec, [(f.fold, f.train, f.valid) for f in folds], points, key, label, seed)
+    if allp is not None:
+        allp = materialize(allp)
+        timings = {f.fold: (time.time() - start) / len(folds) for f in folds}
+    else:
+        preds = run_parallel([lambda f=f: one(f) for f in folds], FOLD_PARALLELISM)
+        allp = preds[0]
+        for p in preds[1:]:
+            allp = allp.unionByName(p)
     start = time.time()
     auc = metrics.roc_auc(allp, label, "score", ["point", "fold"]).select("point", "fold", "auc")
     hits = allp.groupBy("point", "fold").agg(
@@ -135,7 +146,10 @@ def score_folds(spec: ModelSpec, folds: list[Fold], points: list[tuple[int, dict
 
 
 def grid_scores(spec: ModelSpec, folds: list[Fold], grid: tuple[dict, ...] | None = None, seed: int = 0) -> list[dict]:
-    """Mean and population standard deviation of fold AUC for every grid point, best first."""
+    """Mean and population standard deviation of fold AUC for every grid point, best first.
+
+    Without folds all points tie at 0.5, the value of an undefined AUC.
+    """
     grid = grid if grid is not None else spec.grid
     points = list(enumerate(grid))
     results = score_folds(spec, folds, points, seed=seed)
