@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from loanscope.operators import metrics
 from loanscope.operators.quantiles import add_quantiles, exact_quantiles
 from loanscope.session import materialize
 
@@ -352,3 +353,36 @@ def pair_density(df: DataFrame, x: str = "avg_balance", y: str = "min_balance",
     return kept.groupBy(F.col(label).cast("int").alias(label), xb.alias("x_bin"), yb.alias("y_bin")).agg(
         F.count(F.lit(1)).alias("n")
     )
+
+
+def population_drift(training: DataFrame, scoring: DataFrame, columns: list[str]) -> DataFrame:
+    """How far two tables differ in each column: counts, null shares, means and the greatest distance of their distributions.
+
+    The distance is the largest difference, over all numbers, between the
+    tables' shares of values up to that number.  Equal values are counted
+    first, and running sums within ranges of values need no global sort.
+    """
+    spark = training.sparkSession
+
+    def long(df: DataFrame, side: int) -> DataFrame:
+        values = df.select(*[F.col(c).cast("double").alias(c) for c in columns])
+        return values.unpivot([], columns, "feature", "value").withColumn("side", F.lit(side))
+
+    both = long(training, 1).unionByName(long(scoring, 0))
+    of_side = lambda side, found: F.when(F.col("side") == side, found)
+    figures = []
+    for side, name in ((1, "training"), (0, "scoring")):
+        rows = F.count(of_side(side, F.lit(1)))
+        figures += [F.count(of_side(side, F.col("value"))).alias(f"n_{name}"),
+                    F.try_divide(rows - F.count(of_side(side, F.col("value"))), rows).alias(f"null_share_{name}"),
+                    F.avg(of_side(side, F.col("value"))).alias(f"mean_{name}")]
+    totals = both.groupBy("feature").agg(*figures)
+    counts = materialize(metrics.score_counts(both, "side", "value", ["feature"]))
+    apart = metrics.running_counts(counts, ["feature"]).join(totals.select("feature", "n_training", "n_scoring"), "feature")
+    gap = F.abs(F.try_divide("cum_pos", "n_training") - F.try_divide("cum_neg", "n_scoring"))
+    distances = apart.groupBy("feature").agg(F.max(gap).alias("distance"))
+    names = spark.createDataFrame([(c,) for c in columns], "feature string")
+    found = names.join(totals, "feature", "left").join(distances, "feature", "left")
+    count = lambda name: F.coalesce(F.col(name), F.lit(0)).cast("long").alias(name)
+    return found.select("feature", count("n_training"), count("n_scoring"), "null_share_training", "null_share_scoring",
+                        "mean_training", "mean_scoring", "distance")

@@ -13,12 +13,12 @@ turns out small at run time.
 from __future__ import annotations
 
 import datetime as _dt
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanscope.functions.dates import calendar_years, whole_years
+from loanscope.functions.dates import calendar_years, whole_years, yymmdd_to_date
 from loanscope.operators.cleaning import (
     CategoryCodes,
     account_has_card,
@@ -99,7 +99,7 @@ def of_loans(tables: BankTables, labelled: bool) -> BankTables:
     return tables.replaced(loan=loans, trans=tables.trans.join(loans.select("account_id"), "account_id", "left_semi"))
 
 
-def account_profiles(bank: PreparedBank, trans_features: DataFrame) -> DataFrame:
+def account_profiles(bank: PreparedBank, trans_features: DataFrame | None) -> DataFrame:
     """One row per account that has an owner whose client lives in a known district.
 
     Carries the account, its lowest-id owner, that owner's client, the
@@ -108,11 +108,8 @@ def account_profiles(bank: PreparedBank, trans_features: DataFrame) -> DataFrame
     owner = primary_owner(bank.owners)
     borrower = owner.join(bank.clients, "client_id", "left")
     located = borrower.join(bank.districts, borrower["client_district_id"] == bank.districts["code"], "inner")
-    return (
-        located.join(bank.accounts, "account_id", "left")
-        .join(trans_features, "account_id", "left")
-        .join(bank.cards, "account_id", "left")
-    )
+    known = located.join(bank.accounts, "account_id", "left").join(bank.cards, "account_id", "left")
+    return known if trans_features is None else known.join(trans_features, "account_id", "left")
 
 
 def _derived(as_of: _dt.date) -> dict[str, Column]:
@@ -124,7 +121,7 @@ def _derived(as_of: _dt.date) -> dict[str, Column]:
     }
 
 
-def loan_rows(bank: PreparedBank, labelled: bool, trans_features: DataFrame, as_of: _dt.date) -> DataFrame:
+def loan_rows(bank: PreparedBank, labelled: bool, trans_features: DataFrame | None, as_of: _dt.date) -> DataFrame:
     """Distinct loans (labelled or unlabelled) joined to their account profile, with derived columns."""
     status = F.col("status")
     loans = bank.loans.filter(status.isNotNull() if labelled else status.isNull())
@@ -162,6 +159,25 @@ def scoring_table(tables: BankTables, codes: CategoryCodes | None = None, as_of:
     return model_table(loan_rows(bank, False, features, as_of), binary_label=False)
 
 
+def history_cut_table(tables: BankTables, labelled: bool, codes: CategoryCodes | None = None, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """The rows of ``training_table`` or ``scoring_table`` as they stood when each loan was made.
+
+    Only transactions of the loan's account and cards of its owners dated
+    before the loan count, so what an account did later can't leak into a
+    model.  Each loan has its own cut, also when an account has several.
+    """
+    selected = of_loans(tables, labelled)
+    bank = prepare_bank(selected, codes)
+    loans = bank.loans.select("loan_id", "account_id", "loan_date")
+    earlier = bank.transactions.join(loans, "account_id").where(F.col("date") < F.col("loan_date"))
+    history = account_features(earlier, key="loan_id")
+    issued = tables.card.select("disp_id", yymmdd_to_date(F.col("issued")).alias("issued"))
+    first_card = bank.owners.join(issued, "disp_id").groupBy("account_id").agg(F.min("issued").alias("first_card"))
+    rows = loan_rows(replace(bank, cards=first_card), labelled, None, as_of).join(history, "loan_id", "left")
+    has_card = F.coalesce(F.col("first_card") < F.col("loan_date"), F.lit(False))
+    return model_table(rows.withColumn("has_card", has_card), binary_label=labelled)
+
+
 EXPLORATION_COLUMNS = (
     ["loan_id", "status", "amount", "duration", "payments", "frequency", "has_disponent", "gender", "region"]
     + DISTRICT_FEATURES

@@ -11,9 +11,11 @@ key would force a sort-based one).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanscope.session import materialize
+
 # Operation codes counted per account, in output order: (column, code).
 OPERATION_COUNTS = [
     ("num_cash_credit", "CashC"),
@@ -95,9 +97,10 @@ def _symbol_aggregates() -> list[Column]:
     return out
 
 
-def account_features(clean: DataFrame, operations: bool = False, symbols: bool = False) -> DataFrame:
+def account_features(clean: DataFrame, operations: bool = False, symbols: bool = False, key: str = "account_id") -> DataFrame:
     """One row per account: the thirteen core features, optionally with the six
-    operation counts and the twelve payment-symbol statistics.
+    operation counts and the twelve payment-symbol statistics.  Another ``key``
+    summarises the transactions by that column.
 
     ``clean`` is the output of ``clean_transactions`` (distinct rows, signed
     amounts).  Operation counts count distinct ``trans_id``; since cleaned
@@ -108,7 +111,7 @@ def account_features(clean: DataFrame, operations: bool = False, symbols: bool =
         aggs += _operation_aggregates()
     if symbols:
         aggs += _symbol_aggregates()
-    return clean.withColumn("_recency", recency_key(F.col("date"), F.col("trans_id"))).groupBy("account_id").agg(*aggs)
+    return clean.withColumn("_recency", recency_key(F.col("date"), F.col("trans_id"))).groupBy(key).agg(*aggs)
 
 
 def last_balance(clean: DataFrame) -> DataFrame:
@@ -168,3 +171,29 @@ def credit_debit_ratio(trans: DataFrame) -> DataFrame:
     return _per_transaction(rows, counts).select(
         "trans_id", "account_id", "credit", "debit", ratio.alias("credit_debit_ratio")
     )
+
+
+def monthly_balances(clean: DataFrame) -> DataFrame:
+    """Each account's months from its first transaction to the latest month of any account, without gaps.
+
+    A month counts its transactions and sums the signed credits and withdrawals;
+    its closing balance is that of the latest transaction so far that has one.
+    Rows without a valid date are left out.  Transactions are first reduced to
+    one row per account and month, so a very active account costs no more than
+    any other when its gaps are filled.
+    """
+    dated = clean.where(F.col("date").isNotNull())
+    recency = F.when(F.col("balance").isNotNull(), recency_key(F.col("date"), F.col("trans_id")))
+    of_type = lambda name: F.coalesce(F.sum(F.when(F.col("type") == name, F.col("amount"))), F.lit(0.0)).alias(name)
+    months = materialize(dated.groupBy("account_id", F.trunc("date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("n_trans"), of_type("credit"), of_type("withdrawal"), F.max_by("balance", recency).alias("balance")))
+    latest = months.agg(F.max("month")).first()[0]
+    account = Window.partitionBy("account_id").orderBy("month")
+    until = F.coalesce(F.add_months(F.lead("month").over(account), -1), F.lit(latest).cast("date"))
+    spans = months.select("*", until.alias("until"), F.last("balance", ignorenulls=True).over(account).alias("closing_balance"))
+    filled = spans.select("*", F.explode(F.sequence("month", "until", F.expr("interval 1 month"))).alias("at"))
+    own = F.col("at") == F.col("month")
+    return filled.select(
+        "account_id", F.col("at").alias("month"), F.when(own, F.col("n_trans")).otherwise(0).alias("n_trans"),
+        F.when(own, F.col("credit")).otherwise(0.0).alias("credit"), F.when(own, F.col("withdrawal")).otherwise(0.0).alias("withdrawal"),
+        "closing_balance")

@@ -99,3 +99,9 @@ def category_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pair_density(spark: SparkSession, data_dir: str) -> DataFrame:
     return explore.pair_density(materialize(_training(spark, data_dir)), "avg_balance", "min_balance", 20)
+
+
+def population_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the loans to be scored differ from those the model learned from, feature by feature."""
+    tables = bank(spark, data_dir)
+    return explore.population_drift(materialize(features.training_table(tables)), materialize(features.scoring_table(tables)), features.FEATURE_COLUMNS)

@@ -39,6 +39,19 @@ def adult_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return save(spark, "adult_training_table", features.adult_loans(_training(spark, data_dir)))
 
 
+def scoring_history_cut(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training and scoring rows from what was known before each loan, saved as two tables."""
+    tables = bank(spark, data_dir)
+    known = [save(spark, name, features.history_cut_table(tables, labelled))
+             for name, labelled in (("training_history_cut", True), ("scoring_history_cut", False))]
+    return known[0].unionByName(known[1])
+
+
+def monthly_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A gapless monthly history of every account: money in, money out and closing balance."""
+    return transactions.monthly_balances(cleaning.clean_transactions(bank(spark, data_dir).trans))
+
+
 def exploration_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readable per-loan table for the exploratory statistics."""
     return features.exploration_table(bank(spark, data_dir))
