@@ -74,8 +74,8 @@ SUPPORT_VECTOR = ModelSpec("support_vector", True, tuple({"C": c, **k, "class_we
                                                          for k in _kernels() for w in ("balanced", "equal")), kind="kernel")
 NEURAL_NETWORK = ModelSpec("neural_network", True, _product(activation=["identity", "logistic", "tanh", "relu"], early_stopping=[False, True]), kind="network")
 REGULARIZED_BOOSTING = ModelSpec("regularized_boosting", True, _product(
-    min_child=[1, 5], min_gain=[0.0, 1.0], max_depth=[5]), kind="boosting",
-    fixed={"rounds": 20, "learning_rate": 0.3})
+    min_child=[1, 3, 5], min_gain=[0.0, 0.2, 0.5, 1.0, 1.5, 3.0], max_depth=[5, 8, 10, 15]), kind="boosting",
+    fixed={"rounds": 100, "learning_rate": 0.3})
 
 MODELS = {m.name: m for m in (DECISION_TREE, LOGISTIC_REGRESSION, NAIVE_BAYES, KNN, RANDOM_FOREST,
                               GRADIENT_BOOSTING, SUPPORT_VECTOR, NEURAL_NETWORK, REGULARIZED_BOOSTING)}
@@ -108,22 +108,34 @@ def run_parallel(tasks, parallelism: int):
 
 def _boosting_scores(spec: ModelSpec, train: DataFrame, valid: DataFrame, points: list[tuple[int, dict]],
                      key: str, label: str, seed: int, parallelism: int) -> list[DataFrame]:
-    """One fit per setting of the non-round parameters, scored after each round count."""
+    """One fit per setting, scored after each round count.
+
+    The greatest depth is fitted first.  If its trees stay shallower than the
+    next depth, that depth gives the same model and needs no fit of its own.
+    """
     groups: dict[str, list[tuple[int, dict]]] = {}
     for pid, p in points:
         full = {**spec.fixed, **p}
-        shape = {k: v for k, v in full.items() if k != "rounds"}
+        shape = {k: v for k, v in full.items() if k not in ("rounds", "max_depth")}
         groups.setdefault(params_json(shape), []).append((pid, full))
 
     def task(members):
-        full = members[0][1]
-        rounds = max(m[1]["rounds"] for m in members)
-        est = GBTClassifier(
+        model, outs = None, []
+        for depth in sorted({p["max_depth"] for _, p in members}, reverse=True):
+            same = [m for m in members if m[1]["max_depth"] == depth]
+            if model is None or max(tree.depth for tree in model.trees) > depth:
+                model = fit(same[0][1], max(p["rounds"] for _, p in members))
+            outs += scores(model, same)
+        return outs
+
+    def fit(full, rounds):
+        return GBTClassifier(
             featuresCol="fv", labelCol="label", maxIter=rounds, stepSize=full["learning_rate"],
-            maxDepth=full.get("max_depth", 3), minInstancesPerNode=full.get("min_leaf", full.get("min_child", 1)),
+            maxDepth=full["max_depth"], minInstancesPerNode=full.get("min_leaf", full.get("min_child", 1)),
             minInfoGain=full.get("min_gain", 0.0), seed=seed, lossType="logistic",
-        )
-        model = est.fit(train)
+        ).fit(train)
+
+    def scores(model, members):
         trees, weights = model.trees, model.treeWeights
         scored = valid
         for i, tree in enumerate(trees):

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
+from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loanscope.operators.models import _vectorise, run_parallel
+from loanscope.operators.models import _vectorise
+from loanscope.operators.shared_fits import score_linear
 
 NODE_SCHEMA = T.StructType([
     T.StructField("node_id", T.IntegerType()), T.StructField("parent_id", T.IntegerType()),
@@ -58,52 +59,31 @@ def tree_nodes(spark: SparkSession, rows: DataFrame, feature_names: list[str], w
     return spark.createDataFrame(out, NODE_SCHEMA)
 
 
-def fold_accuracy(folds: list[tuple[DataFrame, DataFrame]], columns: list[int], label: str = "status",
-                  max_iter: int = 100, reg: float = 0.0, balanced: bool = False) -> float:
-    """Mean validation accuracy of logistic regression on the given feature positions."""
-    accs = []
-    for train, valid in folds:
-        def pick(df):
-            return df.withColumn("features", F.array(*[F.col("features")[i] for i in columns]))
-        tr, va = _vectorise(pick(train), label), _vectorise(pick(valid), label)
-        if balanced:
-            counts = {r[label]: r["n"] for r in train.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
-            n = sum(counts.values())
-            w = F.lit(1.0)
-            for c, k in counts.items():
-                w = F.when(F.col(label) == c, F.lit(n / (len(counts) * k))).otherwise(w)
-            tr = tr.withColumn("weight", w)
-        else:
-            tr = tr.withColumn("weight", F.lit(1.0))
-        model = LogisticRegression(featuresCol="fv", labelCol="label", weightCol="weight", maxIter=max_iter,
-                                   regParam=reg, standardization=False, tol=1e-4).fit(tr)
-        acc = model.transform(va).agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
-        accs.append(acc if acc is not None else 0.0)
-    return sum(accs) / len(accs) if accs else 0.0
-
-
 def forward_selection(folds: list[tuple[DataFrame, DataFrame]], feature_names: list[str], tol: float = 0.07,
-                      parallelism: int = 8, **fit_args) -> list[tuple[int, str, float, float]]:
-    """Greedy forward selection by fold accuracy.
+                      key: str = "loan_id", label: str = "status") -> list[tuple[int, str, float, float]]:
+    """Greedy forward selection by the fold accuracy of logistic regression.
 
-    At each step every remaining feature is tried alongside the chosen ones
-    (candidates are fitted concurrently); the best is added.  The first
+    At each step every remaining feature is tried alongside the chosen ones,
+    all of them on all folds in shared passes; the best is added.  The first
     feature is always taken; afterwards selection stops when the gain in
     accuracy falls below ``tol``.  Returns ``(step, feature, accuracy, gain)``.
+    Without folds, accuracy counts as 0.
     """
+    numbered = [(k, train, valid) for k, (train, valid) in enumerate(folds)]
     chosen: list[int] = []
-    steps = []
-    best_so_far = 0.0
-    remaining = list(range(len(feature_names)))
-    while remaining:
-        tasks = [lambda c=c: (fold_accuracy(folds, chosen + [c], **fit_args), c) for c in remaining]
-        scored = run_parallel(tasks, parallelism)
-        acc, pick = max(scored, key=lambda t: (t[0], -t[1]))
-        gain = acc - best_so_far
+    steps: list[tuple[int, str, float, float]] = []
+    while len(chosen) < len(feature_names):
+        rest = [c for c in range(len(feature_names)) if c not in chosen]
+        points = [(c, {"penalty": "none", "class_weight": "equal", "columns": (*chosen, c)}) for c in rest]
+        accuracy = dict.fromkeys(rest, 0.0)
+        if numbered:
+            hit = (F.col("prediction") == F.col(label)).cast("double")
+            of_fold = score_linear(numbered, points, False, key, label).groupBy("point", "fold").agg(F.avg(hit).alias("hits"))
+            accuracy |= {r.point: r.hits for r in of_fold.groupBy("point").agg(F.avg("hits").alias("hits")).collect()}
+        pick = max(rest, key=lambda c: (accuracy[c], -c))
+        gain = accuracy[pick] - (steps[-1][2] if steps else 0.0)
         if chosen and gain < tol:
             break
         chosen.append(pick)
-        remaining.remove(pick)
-        steps.append((len(chosen), feature_names[pick], acc, gain))
-        best_so_far = acc
+        steps.append((len(chosen), feature_names[pick], accuracy[pick], gain))
     return steps

@@ -95,10 +95,28 @@ class Kernel:
         good = size > 1e-9 * max(size.max(initial=0.0), 1e-300)
         return cls(landmarks, directions[:, good] / np.sqrt(size[good]), name, gamma, degree, offset)
 
+    @property
+    def width(self) -> int:
+        return self.root.shape[1]
+
     def features(self, rows: np.ndarray) -> np.ndarray:
         return self.values(rows, self.landmarks, self.name, self.gamma, self.degree, self.offset) @ self.root
 
 
+@dataclass(frozen=True)
+class Chosen:
+    """Some of the features as they are."""
+
+    columns: tuple[int, ...]
+
+    @property
+    def width(self) -> int:
+        return len(self.columns)
+
+    def features(self, rows: np.ndarray) -> np.ndarray:
+        return rows[:, self.columns]
+
+
 @dataclass
 class LinearModel:
     """Models of one fold on the same features; each has its cost of errors, penalty and class weights."""
@@ -109,10 +127,10 @@ class LinearModel:
     cost: np.ndarray
     penalty: np.ndarray
     weights: np.ndarray
-    kernel: Kernel | None = None
+    mapping: Kernel | Chosen | None = None
 
     def inputs(self, rows: np.ndarray) -> np.ndarray:
-        mapped = rows if self.kernel is None else self.kernel.features(rows)
+        mapped = rows if self.mapping is None else self.mapping.features(rows)
         return np.hstack([mapped, np.ones((len(rows), 1))])
 
     def sums(self, rows: Rows, at: np.ndarray) -> np.ndarray:
@@ -152,7 +170,7 @@ def fit_linear(rows: DataFrame, models: list[LinearModel], sizes: list[int]) ->
             full = np.zeros((m, size, size))
             full[:, half[0], half[1]] = full[:, half[1], half[0]] = curve.reshape(m, -1)
             curve = full + free[:, :, None] * np.eye(size)
-            better = total <= value[k]
+            better = total <= value[k] + 1e-9 * (1 + total)  # sums over tasks differ in their last digits
             # Scaled to a unit diagonal, since features may differ by orders of magnitude.
             unit = 1 / np.sqrt(np.maximum(np.diagonal(curve, axis1=1, axis2=2), 1e-12))
             curve = curve * unit[:, :, None] * unit[:, None] + 1e-9 * np.eye(size)
@@ -192,7 +210,8 @@ def _balanced(rows: DataFrame) -> dict[int, np.ndarray]:
 def score_linear(folds: Folds, points: list[tuple[int, dict]], kernels: bool, key: str = "loan_id", label: str = "status", landmarks: int = LANDMARKS) -> DataFrame:
     """Fit logistic regressions, or support vector machines with ``kernels``, at all ``points`` on every fold.
 
-    The score is the probability of class 1, for support vectors the signed margin.
+    The score is the probability of class 1, for support vectors the signed
+    margin. A point with ``columns`` uses only the features at these places.
     """
     rows, valid = stacked([(f, t) for f, t, _ in folds], key, label), stacked([(f, v) for f, _, v in folds], key, label)
     balanced, models, sizes = _balanced(rows), [], []
@@ -202,17 +221,19 @@ def score_linear(folds: Folds, points: list[tuple[int, dict]], kernels: bool, ke
         marks.setdefault(r.fold, []).append(r.features)
     shapes: dict[tuple, list[tuple[int, dict]]] = {}
     for pid, p in points:
-        shapes.setdefault((p.get("kernel", "linear"), p.get("gamma", 0.0), p.get("degree", 1), p.get("coef0", 0.0)), []).append((pid, p))
+        shapes.setdefault((p.get("kernel", "linear"), p.get("gamma", 0.0), p.get("degree", 1), p.get("coef0", 0.0), p.get("columns")), []).append((pid, p))
     for fold, found in marks.items():
         near = np.array(found, dtype=float)
         widths = {"auto": 1 / near.shape[1], "scale": 1 / (near.shape[1] * max(near.var(), 1e-12))}
-        for (name, gamma, degree, offset), members in shapes.items():
-            kernel = None if name == "linear" else Kernel.fitted(near, name, widths.get(gamma, gamma), degree, offset)
+        for (name, gamma, degree, offset, columns), members in shapes.items():
+            mapping = Chosen(columns) if columns else None
+            if name != "linear":
+                mapping = Kernel.fitted(near, name, widths.get(gamma, gamma), degree, offset)
             cost = np.array([p.get("C", 1.0) for _, p in members])
             penalty = np.array([0.0 if p.get("penalty") == "none" else 1.0 for _, p in members])
             weights = np.array([balanced[fold] if p["class_weight"] == "balanced" else np.ones(2) for _, p in members])
-            models.append(LinearModel(fold, [pid for pid, _ in members], "hinge" if kernels else "logistic", cost, penalty, weights, kernel))
-            sizes.append(near.shape[1] if kernel is None else kernel.root.shape[1])
+            models.append(LinearModel(fold, [pid for pid, _ in members], "hinge" if kernels else "logistic", cost, penalty, weights, mapping))
+            sizes.append(near.shape[1] if mapping is None else mapping.width)
     fits = list(zip(models, fit_linear(rows, models, sizes)))
 
     def score(fold: int, features: np.ndarray) -> Iterator[tuple[int, np.ndarray, float]]:

@@ -174,6 +174,8 @@ def tree_rules(spark: SparkSession, data_dir: str, max_depth: int = 5) -> DataFr
 def _selection_folds(rows: DataFrame, n_folds: int = 5) -> list[tuple[DataFrame, DataFrame]]:
     assigned = materialize(sampling.stratified_folds(rows, folds=n_folds))
     present = sorted(r["fold"] for r in assigned.select("fold").distinct().collect())
+    if len(present) < 2:
+        return []
     return [(assigned.filter(F.col("fold") != f), assigned.filter(F.col("fold") == f)) for f in present]
 
 
@@ -192,7 +194,7 @@ def forward_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit SMOTE, forward selection and balanced logistic regression (C = 0.01,
-    500 iterations) on every labelled loan, unscaled, and give each unlabelled
+    run to its end) on every labelled loan, unscaled, and give each unlabelled
     loan its probability of default."""
     tables = bank(spark, data_dir)
     train = materialize(features.training_table(tables))
@@ -201,10 +203,8 @@ def score_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     over = materialize(neighbours.smote(rows, keyed=True).drop("synthetic"))
     steps = rules.forward_selection(_selection_folds(over), FEATURE_COLUMNS)
     chosen = [FEATURE_COLUMNS.index(s[1]) for s in steps]
-    n = over.count()
     c = 0.01
-    spec = models.ModelSpec("logistic_regression", False, ({"penalty": "l2", "C": c, "class_weight": "balanced",
-                                                             "max_iter": 500},))
+    spec = models.ModelSpec("logistic_regression", False, ({"penalty": "l2", "C": c, "class_weight": "balanced"},), kind="linear")
     pick = F.array(*[F.col("features")[i] for i in chosen])
     tr = over.withColumn("features", pick)
     cols = [F.coalesce(F.col(col).cast("double"), F.lit(m)) for col, m in zip(FEATURE_COLUMNS, means)]
@@ -217,6 +217,6 @@ def score_loans(spark: SparkSession, data_dir: str) -> DataFrame:
         result = materialize(result)
         write_predictions(result, f"{root}/predictions/run_id={run_id}")
         write_run_log(spark, f"{root}/run_log", run_id, "logistic_regression", True, True,
-                      json.dumps({"C": c, "class_weight": "balanced", "max_iter": 500, "regParam": 1.0 / (c * n)}),
+                      json.dumps(spec.grid[0]),
                       ",".join(s[1] for s in steps))
     return result
