@@ -23,9 +23,10 @@ WINDOW, SURGE = 3, 80
 #: A mark around less than this share of the core's text is a teaser's, not the article's.
 MARKED = 0.3
 
+#: A tag that is never closed ends with the page, so that no character is read twice. Quotes count after an equals sign.
 TAG = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|svg|iframe|textarea|title)\b(?:[^>]*>).*?(?:</\1\s*>|\Z)"
-    r"|<[!?][^>]*>|<(/?)([a-zA-Z][\w:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>", re.S | re.I)
+    r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|svg|iframe|textarea|title)\b[^>]*+(?:>|\Z).*?(?:</\1\s*>|\Z)"
+    r"|<[!?][^>]*+(?:>|\Z)|<(/?)([a-zA-Z][\w:-]*+)((?:=\s*(?:\"[^\"]*\"|'[^']*')|[^>])*+)(?:>|\Z)", re.S | re.I)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 #: The attribute itself, outside the values of others, or a style.
 HIDDEN = re.compile(r"(?:\"[^\"]*\"|'[^']*'|[^'\"])*?(?:(?<![^\s\"'])hidden(?![^\s=/])|(?<![^\s\"'])style\s*=\s*(?:\"[^\"]*?|'[^']*?|)display\s*:\s*none)", re.I)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import time
 
 import numpy as np
 import pytest
@@ -89,3 +90,15 @@ def test_top_products_equal_brute_force(spark, monkeypatch):
         order = sorted((-int(vectors[q] @ v), k) for k, v in enumerate(vectors) if k != q)[:7]
         want += [(q, rank, k, -score) for rank, (score, k) in enumerate(order, 1)]
     assert sorted(got) == want
+
+
+@pytest.mark.parametrize("broken", ["<a ", "<script ", "<! ", "<a =\"", "<a ='\" ", "<a '", "</a "])
+def test_pages_of_unclosed_tags_are_read_once(broken):
+    """Pages of this kind are made up for the test; reading them twice per tag would take minutes."""
+    start = time.perf_counter()
+    lines = main_text.lines_of("<p>Before</p>" + broken * (1_000_000 // len(broken)))
+    assert [text for text, *_ in lines] == ["Before"] and time.perf_counter() - start < 5
+
+
+def test_stray_quotes_end_with_their_tag():
+    assert [text for text, *_ in main_text.lines_of("<p title=\"a>b\" \">One</p><p class='x''>Two</p>")] == ["One", "Two"]
