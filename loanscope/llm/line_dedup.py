@@ -46,19 +46,20 @@ def remove_boilerplate(docs: DataFrame, sites: int = SITES, site: str = "source"
     columns pass through unchanged. ``n_chars``, if there is one, follows the text.
     """
     row = F.xxhash64("text")
+    free = "_" * (1 + max(map(len, docs.columns)))  # begins no name of ``docs``
     cut = docs.where("doc_id is not null").select("doc_id", row.alias("row"), F.col(site).alias("site"), F.posexplode(F.split("text", "\n")).alias("at", "content"))
     # So many words have at least as many characters and the spaces between them.
     long = (F.length("content") >= 2 * LONG_WORDS - 1) & (F.size(F.split("content", r"\s+")) >= LONG_WORDS)
     lines = cut.withColumn("content", F.trim(F.lower("content"))).where("content <> ''").select("doc_id", "row", "site", "at", F.xxhash64("content").alias("line"), long.alias("long"))
     removed = (lines.join(widespread_lines(lines, sites), "line").where("doc_id <> first_doc")
-               .groupBy(F.col("doc_id").alias("_doc"), F.col("row").alias("_row")).agg(F.collect_set("at").alias("_cut")))
-    joined = docs.join(removed, (F.col("doc_id") == F.col("_doc")) & (row == F.col("_row")), "left").drop("_doc", "_row")
+               .groupBy(F.col("doc_id").alias(free + "doc"), F.col("row").alias(free + "row")).agg(F.collect_set("at").alias(free + "cut")))
+    joined = docs.join(removed, (F.col("doc_id") == F.col(free + "doc")) & (row == F.col(free + "row")), "left").drop(free + "doc", free + "row")
 
     names = docs.columns
 
     def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, gone = batch["text"].to_pylist(), batch["_cut"].to_pylist()
+            texts, gone = batch["text"].to_pylist(), batch[free + "cut"].to_pylist()
             for k, cut in enumerate(gone):
                 if cut:
                     drop = set(cut)

@@ -105,7 +105,8 @@ def train_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Q
     """Learn from ``labels`` (``doc_id``, ``quality`` 0 or 1) and the texts of ``docs``.
 
     Rows with another or no label are ignored. From more than ``sample`` rows an
-    even share is drawn by a hash of ``doc_id``.
+    even share is drawn by a hash of ``doc_id``. Labels of one kind give every
+    text that label; without any labelled text nothing speaks against a text, so all are good.
     """
     labels = labels.where("doc_id is not null and quality in (0, 1)").select("doc_id", F.col("quality").alias("label")).dropDuplicates(["doc_id"])
     part = min(1.0, sample / max(1, labels.count()))
@@ -143,7 +144,8 @@ def train_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Q
 
     known = rows.mapInArrow(pooled, "doc_id long, label int, x binary").toPandas().sort_values("doc_id")
     if known["label"].nunique() < 2:
-        raise ValueError("training needs labelled documents of both kinds")
+        always = -30.0 if known["label"].eq(0).any() else 30.0
+        return QualityModel(vectors, np.zeros(1), np.ones(1), [np.zeros((2 * WIDTH, 1)), np.zeros(1), np.zeros(1), np.array([always])], 1.0)
     x, y = np.frombuffer(b"".join(known["x"]), np.float32).reshape(len(known), -1), known["label"].to_numpy(float)
     mean, scale = x.mean(0), x.std(0) + 1e-6
     x, aside = (x - mean) / scale, np.arange(len(x)) % 5 == 4

@@ -154,3 +154,18 @@ def test_quality_is_learned_and_calibrated(spark, sf001):
     assert (scored["predicted"] == scored["quality"]).mean() > 0.9
     odd = quality.score_quality(spark.createDataFrame([(1, None), (2, ""), (None, "word")], "doc_id long, text string"), model).collect()
     assert len(odd) == 3 and all(0 <= r.score <= 1 for r in odd)
+
+
+def test_quality_without_labels_of_both_kinds(spark):
+    docs = spark.createDataFrame([(1, "good text"), (2, None)], "doc_id long, text string")
+    for labels, score in (([], 1.0), ([(1, 1)], 1.0), ([(1, 0)], 0.0)):
+        model = quality.train_quality(docs, spark.createDataFrame(labels, "doc_id long, quality int"))
+        assert [round(r.score, 6) for r in quality.score_quality(docs, model).collect()] == [score, score]
+    assert quality.score_quality(docs.limit(0), quality.train_quality(docs.limit(0), spark.createDataFrame([], "doc_id long, quality int"))).count() == 0
+
+
+def test_boilerplate_goes_beside_any_other_columns(spark):
+    rows = [(k, f"own {k}\ncopied line", f"site{k}", k, k, k) for k in range(12)]
+    found = line_dedup.remove_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string, _doc int, _row int, _cut int")).collect()
+    assert {r.doc_id: r.text for r in found} == {k: f"own {k}" if k else "own 0\ncopied line" for k in range(12)}
+    assert all(r._doc == r._row == r._cut == r.doc_id for r in found)
