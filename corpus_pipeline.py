@@ -6,6 +6,7 @@ Each stage takes what the one before it kept, as a table read back from storage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loanscope.llm.decontamination import contaminated
 from loanscope.llm.line_dedup import remove_boilerplate
@@ -25,7 +26,7 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def without_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut boilerplate lines; a document that had nothing else goes."""
     cut = remove_boilerplate(docs)
-    return cut.where("removed_lines = 0 or trim(text) <> ''").select(docs.columns)
+    return cut.where((F.col("removed_lines") == 0) | F.col("text").rlike(r"\S")).select(docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
