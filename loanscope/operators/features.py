@@ -267,3 +267,27 @@ def salary_headroom(tables: BankTables) -> DataFrame:
     salary = tables.district.select(F.col("code"), F.col("average_salary"))
     joined = rows.join(salary, rows["client_district_id"] == salary["code"], "left")
     return joined.select("loan_id", (F.col("average_salary") - F.col("payments")).alias("diff_salary_loan"))
+
+
+LOAN_BOOK_GROUPS = ["year", "region", "duration"]
+
+
+def loan_book(tables: BankTables) -> DataFrame:
+    """Money lent, and how much of it went bad, by year, region and duration with all subtotals.
+
+    ``grouped_by`` names the columns that split the loans; the others are null.
+    Loans are summed once on all three columns, and the subtotals come from
+    those few sums.
+    """
+    loans = prepare_loans(tables.loan)
+    owner = primary_owner(account_owners(tables.disp)).select("account_id", "client_id")
+    homes = tables.client.select("client_id", "district_id").join(tables.district.select(F.col("code").alias("district_id"), "region"), "district_id")
+    rows = loans.join(owner, "account_id", "left").join(homes, "client_id", "left").withColumn("year", F.year("loan_date"))
+    bad, known = F.col("status") == -1, F.col("status").isin(1, -1)
+    amount_if = lambda test: F.coalesce(F.sum(F.when(test, F.col("amount"))), F.lit(0))
+    sums = {"n_loans": F.count(F.lit(1)), "amount": amount_if(F.lit(True)), "n_default": F.count_if(bad), "amount_default": amount_if(bad), "amount_known": amount_if(known)}
+    finest = rows.groupBy(*LOAN_BOOK_GROUPS).agg(*[value.alias(name) for name, value in sums.items()])
+    totals = finest.cube(*LOAN_BOOK_GROUPS).agg(*[F.sum(name).alias(name) for name in sums], *[F.grouping(c).alias(f"_{c}") for c in LOAN_BOOK_GROUPS])
+    named = F.concat_ws(",", *[F.when(F.col(f"_{c}") == 0, F.lit(c)) for c in LOAN_BOOK_GROUPS])
+    share = F.try_divide(F.col("amount_default").cast("double"), F.col("amount_known").cast("double"))
+    return totals.select(named.alias("grouped_by"), *LOAN_BOOK_GROUPS, "n_loans", "amount", "n_default", "amount_default", share.alias("bad_share"))

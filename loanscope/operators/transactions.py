@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanscope.functions.dates import yymmdd_to_date
 from loanscope.session import materialize
 
 # Operation codes counted per account, in output order: (column, code).
@@ -197,3 +198,35 @@ def monthly_balances(clean: DataFrame) -> DataFrame:
         "account_id", F.col("at").alias("month"), F.when(own, F.col("n_trans")).otherwise(0).alias("n_trans"),
         F.when(own, F.col("credit")).otherwise(0.0).alias("credit"), F.when(own, F.col("withdrawal")).otherwise(0.0).alias("withdrawal"),
         "closing_balance")
+
+
+def overdraft_periods(trans: DataFrame) -> DataFrame:
+    """Every unbroken run of an account's transactions that leave its balance below 0.
+
+    Rows without a valid date or balance are left out and repeated rows count
+    once.  A period ends on the date of the account's next row, or is still
+    open; ``days`` then runs to the latest date in the table.  Rows are first
+    reduced to runs within a day. Only the first and last run of a day can
+    go on in another, so a very active account brings at most two rows a day
+    into the step that joins them.
+    """
+    dates = trans.select("trans_id", "account_id", yymmdd_to_date(F.col("date")).alias("date"), "balance")
+    latest = dates.agg(F.max("date")).first()[0]
+    rows = dates.where(F.col("date").isNotNull() & F.col("balance").isNotNull()).distinct().withColumn("below", F.col("balance") < 0)
+    day = Window.partitionBy("account_id", "date").orderBy("trans_id")
+    turns = rows.withColumn("turn", (F.col("below") != F.lag("below", 1).over(day)).cast("int"))
+    runs = turns.withColumn("run", F.coalesce(F.sum("turn").over(day), F.lit(0))).groupBy("account_id", "date", "run", "below").agg(
+        F.min("trans_id").alias("first_trans_id"), F.count(F.lit(1)).alias("n_trans"), F.min("balance").alias("lowest_balance"))
+    runs = materialize(runs.withColumn("last_run", F.max("run").over(Window.partitionBy("account_id", "date"))))
+    inner = (F.col("run") > 0) & (F.col("run") < F.col("last_run"))
+    closed = runs.where(inner & F.col("below")).select("account_id", "first_trans_id", F.col("date").alias("start_date"), F.col("date").alias("end_date"), "n_trans", "lowest_balance")
+
+    account = Window.partitionBy("account_id").orderBy("date", "run")
+    starts = F.coalesce((F.col("run") > 0) | (F.col("below") != F.lag("below").over(account)), F.lit(True)).cast("int")
+    outer = runs.where(~inner).select("*", starts.alias("starts"), F.lead("date").over(account).alias("next_date"))
+    place = F.struct("date", "run")
+    joined = outer.withColumn("period", F.sum("starts").over(account)).where("below").groupBy("account_id", "period").agg(
+        F.min_by("first_trans_id", place).alias("first_trans_id"), F.min("date").alias("start_date"), F.max_by("next_date", place).alias("end_date"),
+        F.sum("n_trans").alias("n_trans"), F.min("lowest_balance").alias("lowest_balance"))
+    days = F.datediff(F.coalesce("end_date", F.lit(latest).cast("date")), "start_date")
+    return joined.drop("period").unionByName(closed).select("account_id", "first_trans_id", "start_date", "end_date", days.alias("days"), "n_trans", "lowest_balance")

@@ -8,9 +8,11 @@ scoring, outlier-free and adult tables) also save it under the output root.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from loanscope.operators import cleaning, features, transactions
+from loanscope.operators import audit, cleaning, features, transactions
 from loanscope.plans.common import bank, save
+from loanscope.sources.bank import BANK_TABLES
 
 
 def _training(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,6 +54,25 @@ def monthly_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     return transactions.monthly_balances(cleaning.clean_transactions(bank(spark, data_dir).trans))
 
 
+def overdraft_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every period in which an account was overdrawn, with its length and depth."""
+    return transactions.overdraft_periods(bank(spark, data_dir).trans)
+
+
+def loan_book(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Money lent and lost by year, region and duration, with all subtotals."""
+    return features.loan_book(bank(spark, data_dir))
+
+
+def raw_data_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Problems of the raw rows; the affected rows themselves are saved under ``quarantine``, one table each."""
+    tables = bank(spark, data_dir)
+    problems = save(spark, "raw_data_audit", audit.raw_data_audit(tables))
+    for name in BANK_TABLES:
+        save(spark, f"quarantine/{name}", audit.affected_rows(getattr(tables, name), problems.where(F.col("table_name") == name)))
+    return problems
+
+
 def exploration_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readable per-loan table for the exploratory statistics."""
     return features.exploration_table(bank(spark, data_dir))

@@ -359,3 +359,57 @@ SELECT * FROM (
   LEFT JOIN cards k ON o.account_id = k.account_id
 ) x
 WHERE COLUMNS(*) IS NOT NULL"""
+
+OVERDRAFT_PERIODS_SQL = f"""
+WITH dated AS (SELECT DISTINCT trans_id, account_id, {yymmdd('date')} AS day, balance FROM trans),
+turns AS (
+  SELECT *, lead(day) OVER a AS next_day, coalesce(CAST((balance < 0) <> lag(balance < 0) OVER a AS INT), 0) AS turn
+  FROM dated WHERE day IS NOT NULL AND balance IS NOT NULL WINDOW a AS (PARTITION BY account_id ORDER BY day, trans_id)
+),
+runs AS (SELECT *, sum(turn) OVER (PARTITION BY account_id ORDER BY day, trans_id) AS run FROM turns),
+periods AS (
+  SELECT account_id, arg_min(trans_id, (day, trans_id)) AS first_trans_id, min(day) AS start_date,
+         CASE WHEN bool_and(next_day IS NOT NULL) THEN max(next_day) END AS end_date, count(*) AS n_trans, min(balance) AS lowest_balance
+  FROM runs WHERE balance < 0 GROUP BY account_id, run
+)
+SELECT account_id, first_trans_id, start_date, end_date,
+       CAST(date_diff('day', start_date, coalesce(end_date, (SELECT max(day) FROM dated))) AS INTEGER) AS days, n_trans, lowest_balance
+FROM periods"""
+
+LOAN_BOOK_SQL = f"""
+WITH owners AS (SELECT account_id, arg_min(client_id, disp_id) AS client_id FROM disp WHERE type = 'OWNER' GROUP BY account_id),
+book AS (
+  SELECT l.*, CAST(year({yymmdd('l.date')}) AS INTEGER) AS year, region
+  FROM (SELECT DISTINCT * FROM loan) l LEFT JOIN owners USING (account_id) LEFT JOIN client USING (client_id) LEFT JOIN district ON code = district_id
+)
+SELECT concat_ws(',', CASE WHEN grouping(year) = 0 THEN 'year' END, CASE WHEN grouping(region) = 0 THEN 'region' END,
+                 CASE WHEN grouping(duration) = 0 THEN 'duration' END) AS grouped_by, year, region, duration,
+       count(*) AS n_loans, CAST(sum(amount) AS BIGINT) AS amount, count(*) FILTER (status = -1) AS n_default,
+       CAST(coalesce(sum(amount) FILTER (status = -1), 0) AS BIGINT) AS amount_default,
+       coalesce(sum(amount) FILTER (status = -1), 0) / nullif(sum(amount) FILTER (status IN (1, -1)), 0) AS bad_share
+FROM book GROUP BY CUBE (year, region, duration)"""
+
+
+def _audit(table: str, key: str, references: dict[str, str], readings: dict[str, str]) -> str:
+    """Problems of one table: ``references`` give the keys that a column may name, ``readings`` the value as it is read."""
+    tests = [(key, "repeated", "count(*) OVER (PARTITION BY t) > 1")]
+    for column, keys in references.items():
+        tests += [(column, "missing", f"{column} IS NULL"), (column, "unmatched", f"{column} IS NOT NULL AND {column} NOT IN ({keys})")]
+    tests += [(column, "unreadable", f"{value} IS NULL") for column, value in readings.items()]
+    return " UNION ALL ".join(
+        f"SELECT DISTINCT '{table}' AS table_name, CAST(k AS BIGINT) AS row_key, '{column}' AS column_name, '{problem}' AS problem, n AS n_rows "
+        f"FROM (SELECT {key} AS k, count(*) OVER (PARTITION BY {key}) AS n, {test} AS found FROM {table} t) WHERE found"
+        for column, problem, test in tests)
+
+
+_ACCOUNTS, _DISTRICTS = "SELECT account_id FROM account", "SELECT code FROM district"
+
+RAW_DATA_AUDIT_SQL = " UNION ALL ".join([
+    _audit("loan", "loan_id", {"account_id": _ACCOUNTS}, {"date": yymmdd("date")}),
+    _audit("account", "account_id", {"district_id": _DISTRICTS}, {"date": yymmdd("date")}),
+    _audit("client", "client_id", {"district_id": _DISTRICTS}, {"birth_number": birth("birth_number")}),
+    _audit("disp", "disp_id", {"account_id": _ACCOUNTS, "client_id": "SELECT client_id FROM client"}, {}),
+    _audit("card", "card_id", {"disp_id": "SELECT disp_id FROM disp"}, {"issued": yymmdd("issued")}),
+    _audit("trans", "trans_id", {"account_id": _ACCOUNTS}, {"date": yymmdd("date")}),
+    _audit("district", "code", {}, {c: number(c) for c in ("unemployment_rate_95", "committed_crimes_95")}),
+])
