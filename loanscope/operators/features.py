@@ -269,6 +269,14 @@ def salary_headroom(tables: BankTables) -> DataFrame:
     return joined.select("loan_id", (F.col("average_salary") - F.col("payments")).alias("diff_salary_loan"))
 
 
+def loan_regions(tables: BankTables) -> DataFrame:
+    """Distinct loans with the region in which their borrower lives, as it is written in the district table."""
+    owner = primary_owner(account_owners(tables.disp)).select("account_id", "client_id")
+    districts = tables.district.select(F.col("code").alias("district_id"), "region")
+    homes = tables.client.select("client_id", "district_id").join(districts, "district_id").drop("district_id")
+    return prepare_loans(tables.loan).join(owner, "account_id", "left").join(homes, "client_id", "left")
+
+
 LOAN_BOOK_GROUPS = ["year", "region", "duration"]
 
 
@@ -279,10 +287,7 @@ def loan_book(tables: BankTables) -> DataFrame:
     Loans are summed once on all three columns, and the subtotals come from
     those few sums.
     """
-    loans = prepare_loans(tables.loan)
-    owner = primary_owner(account_owners(tables.disp)).select("account_id", "client_id")
-    homes = tables.client.select("client_id", "district_id").join(tables.district.select(F.col("code").alias("district_id"), "region"), "district_id")
-    rows = loans.join(owner, "account_id", "left").join(homes, "client_id", "left").withColumn("year", F.year("loan_date"))
+    rows = loan_regions(tables).withColumn("year", F.year("loan_date"))
     bad, known = F.col("status") == -1, F.col("status").isin(1, -1)
     amount_if = lambda test: F.coalesce(F.sum(F.when(test, F.col("amount"))), F.lit(0))
     sums = {"n_loans": F.count(F.lit(1)), "amount": amount_if(F.lit(True)), "n_default": F.count_if(bad), "amount_default": amount_if(bad), "amount_known": amount_if(known)}

@@ -12,7 +12,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanscope.operators import features, models, neighbours, rules, sampling, tuning
+from loanscope.operators import cleaning, features, models, rules, sampling, scoring, tuning
 from loanscope.operators.features import FEATURE_COLUMNS
 from loanscope.operators.scaling import fit_standardizer
 from loanscope.plans.common import bank, materialize
@@ -171,24 +171,10 @@ def tree_rules(spark: SparkSession, data_dir: str, max_depth: int = 5) -> DataFr
     return rules.tree_nodes(spark, rows, FEATURE_COLUMNS, work, max_depth)
 
 
-def _selection_folds(rows: DataFrame, n_folds: int = 5) -> list[tuple[DataFrame, DataFrame]]:
-    assigned = materialize(sampling.stratified_folds(rows, folds=n_folds))
-    present = sorted(r["fold"] for r in assigned.select("fold").distinct().collect())
-    if len(present) < 2:
-        return []
-    return [(assigned.filter(F.col("fold") != f), assigned.filter(F.col("fold") == f)) for f in present]
-
-
-def _imputed(train: DataFrame) -> tuple[DataFrame, list[float]]:
-    st = fit_standardizer(train, FEATURE_COLUMNS)
-    cols = [F.coalesce(F.col(c).cast("double"), F.lit(float(m or 0.0))) for c, m in zip(FEATURE_COLUMNS, st.means)]
-    return train.select("loan_id", "status", F.array(*cols).alias("features")), [float(m or 0.0) for m in st.means]
-
-
 def forward_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Greedy forward selection of features for logistic regression by five-fold accuracy."""
-    rows, _ = _imputed(_training(spark, data_dir))
-    steps = rules.forward_selection(_selection_folds(materialize(rows)), FEATURE_COLUMNS)
+    rows = materialize(scoring.imputed(_training(spark, data_dir)))
+    steps = rules.forward_selection(scoring.selection_folds(rows), FEATURE_COLUMNS)
     return spark.createDataFrame(steps, "step int, feature string, accuracy double, gain double")
 
 
@@ -198,25 +184,43 @@ def score_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     loan its probability of default."""
     tables = bank(spark, data_dir)
     train = materialize(features.training_table(tables))
-    score = features.scoring_table(tables)
-    rows, means = _imputed(train)
-    over = materialize(neighbours.smote(rows, keyed=True).drop("synthetic"))
-    steps = rules.forward_selection(_selection_folds(over), FEATURE_COLUMNS)
-    chosen = [FEATURE_COLUMNS.index(s[1]) for s in steps]
-    c = 0.01
-    spec = models.ModelSpec("logistic_regression", False, ({"penalty": "l2", "C": c, "class_weight": "balanced"},), kind="linear")
-    pick = F.array(*[F.col("features")[i] for i in chosen])
-    tr = over.withColumn("features", pick)
-    cols = [F.coalesce(F.col(col).cast("double"), F.lit(m)) for col, m in zip(FEATURE_COLUMNS, means)]
-    te = score.select("loan_id", F.lit(0).alias("status"), F.array(*cols).alias("features")).withColumn("features", pick)
-    preds = models.fit_and_score(spec, tr, te, [(0, spec.grid[0])])
-    result = preds.select(F.col("loan_id").alias("Id"), F.col("score").alias("Predicted"))
+    preds, chosen = scoring.predicted_defaults(train, features.scoring_table(tables))
+    result = preds.select(F.col("loan_id").alias("Id"), F.col("predicted").alias("Predicted"))
     root = output_root(spark)
     if root is not None:
         run_id = run_stamp()
         result = materialize(result)
         write_predictions(result, f"{root}/predictions/run_id={run_id}")
         write_run_log(spark, f"{root}/run_log", run_id, "logistic_regression", True, True,
-                      json.dumps(spec.grid[0]),
-                      ",".join(s[1] for s in steps))
+                      json.dumps(scoring.SCORING_MODEL.grid[0]), ",".join(chosen))
     return result
+
+
+def _held_out(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize(scoring.held_out_predictions(_training(spark, data_dir)))
+
+
+def calibration_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted against observed default rate per tenth of the labelled loans, by models that didn't see them."""
+    return scoring.calibration_table(_held_out(spark, data_dir))
+
+
+def approval_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bad loans let through and good loans refused at each approval limit."""
+    return scoring.approval_cutoffs(_held_out(spark, data_dir))
+
+
+def decisions_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wrong refusals and wrong grants by gender, age and region."""
+    regions = features.loan_regions(bank(spark, data_dir)).select("loan_id", "region")
+    gender = F.when(F.col("gender") == 1, "male").when(F.col("gender") == 0, "female")
+    decade = (F.floor(F.col("age_at_loan") / 10) * 10).cast("int")
+    rows = _held_out(spark, data_dir).join(regions, "loan_id", "left")
+    return scoring.decisions_by_group(rows, {"gender": gender, "age": decade, "region": F.col("region")})
+
+
+def later_loans_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scoring model tested on each year's loans after learning from earlier years, on what was known before each loan."""
+    tables = bank(spark, data_dir)
+    years = cleaning.prepare_loans(tables.loan).select("loan_id", F.year("loan_date").alias("year"))
+    return scoring.later_loans_test(features.history_cut_table(tables, True).join(years, "loan_id"))
