@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from loanscope.operators import audit, cleaning, features, transactions
 from loanscope.plans.common import bank, save
-from loanscope.sources.bank import BANK_TABLES
+from loanscope.sources.bank import BANK_TABLES, read_text_delivery
 
 
 def _training(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,6 +41,26 @@ def adult_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return save(spark, "adult_training_table", features.adult_loans(_training(spark, data_dir)))
 
 
+def prepare_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole preparation from a delivery of text files.
+
+    Saves the training, outlier-free, adult and scoring tables.  Returns the
+    rows of the first and the last of them, as ``edition`` ``train`` and
+    ``competition``, and whether the other two hold a training row.
+    """
+    tables = read_text_delivery(spark, data_dir)
+    codes = cleaning.fit_category_codes(tables.account, tables.district)
+    train = save(spark, "training_table", features.training_table(tables, codes))
+    parts = {"without_outliers": save(spark, "training_without_outliers", features.drop_outliers(train, "amount")),
+             "adult": save(spark, "adult_training_table", features.adult_loans(train))}
+    score = save(spark, "scoring_table", features.scoring_table(tables, codes))
+    for name, part in parts.items():
+        held = part.select("loan_id", F.lit(True).alias(name))
+        train = train.join(held, "loan_id", "left").withColumn(name, F.coalesce(name, F.lit(False)))
+    rows = train.withColumn("edition", F.lit("train")).unionByName(score.withColumn("edition", F.lit("competition")), allowMissingColumns=True)
+    return rows.select("loan_id", "edition", *parts, *features.MODEL_COLUMNS[1:])
+
+
 def scoring_history_cut(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training and scoring rows from what was known before each loan, saved as two tables."""
     tables = bank(spark, data_dir)

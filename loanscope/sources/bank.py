@@ -107,16 +107,31 @@ def read_bank_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "p
 
 
 def read_raw_csv(spark: SparkSession, path: str, schema: T.StructType, sep: str = ";") -> DataFrame:
-    """Read a raw delimited text table: header row, optional quotes, empty field as null."""
-    return (
+    """Read a raw delimited text table with a header row; an empty field is null, quoted or not.
+
+    Quoted fields may hold separators, line breaks and doubled quotes, and all
+    other text comes through as it is.  Since only a reader that starts at the
+    top can tell a line break within quotes, each file is read by one task:
+    deliver large tables as folders of several files.
+    """
+    table = (
         spark.read.schema(schema)
         .option("header", True)
         .option("sep", sep)
         .option("quote", '"')
+        .option("escape", '"')
+        .option("multiLine", True)
         .option("nullValue", "")
         .option("mode", "PERMISSIVE")
         .csv(path)
     )
+    return table.replace("", None)
+
+
+def read_text_delivery(spark: SparkSession, data_dir: str) -> BankTables:
+    """The raw tables of a delivery of text files, whose loans come as ``loan_labelled.csv`` and ``loan_open.csv``."""
+    labelled, unlabelled = (read_raw_csv(spark, f"{data_dir.rstrip('/')}/{name}.csv", LOAN_SCHEMA) for name in ("loan_labelled", "loan_open"))
+    return BankTables(spark, data_dir, "csv").replaced(loan=labelled.unionByName(unlabelled))
 
 
 class BankTables:

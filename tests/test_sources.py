@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import os
 import tempfile
 
@@ -21,6 +22,16 @@ def test_raw_text_reader_handles_quotes_and_empty_fields(spark):
     assert [tuple(r) for r in rows] == [(1, 9, "gold", 930711), (2, 10, None, 960101), (3, 11, "classic", None)]
 
 
+def test_raw_text_comes_through_unchanged(spark, tmp_path):
+    texts = ["a;b", 'say "x"', '"', "two\nlines", "\r\n", "a\rb", " x ", "?", "\\", '\\"', "P\u0159\u00edbram", "#1", None]
+    rows = [(k, k + 1, text, 960101) for k, text in enumerate(texts)]
+    with open(tmp_path / "card.csv", "w", encoding="utf-8", newline="") as fh:
+        out = csv.writer(fh, delimiter=";", lineterminator="\n")
+        out.writerow(CARD_SCHEMA.names)
+        out.writerows(rows)
+    assert [tuple(r) for r in read_raw_csv(spark, str(tmp_path / "card.csv"), CARD_SCHEMA).orderBy("card_id").collect()] == rows
+
+
 def test_odd_headers_are_normalised_idempotently(spark):
     df = spark.createDataFrame([(1, 2.5)], "`code ` long, `no. of   inhabitants ` double")
     once = normalize_district_columns(df)
