@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from loanscope.operators import metrics, models, neighbours, rules, sampling
 from loanscope.operators.features import FEATURE_COLUMNS
 from loanscope.operators.scaling import fit_standardizer
+from loanscope.operators.shared_fits import linear_weights
 from loanscope.session import materialize
 
 SCORING_MODEL = models.ModelSpec("logistic_regression", False, ({"penalty": "l2", "C": 0.01, "class_weight": "balanced"},), kind="linear")
@@ -141,3 +142,26 @@ def later_loans_test(known: DataFrame) -> DataFrame:
 
     rows = models.run_parallel([lambda y=y: one(y) for y in sorted(years)], 5)
     return known.sparkSession.createDataFrame(rows, "year int, n_train long, n_test long, n_default long, observed_rate double, mean_predicted double, roc_auc double")
+
+
+def decision_reasons(train: DataFrame, rows: DataFrame) -> DataFrame:
+    """How far each feature of each loan in ``rows`` raises or lowers its default probability.
+
+    The model is a logistic regression on all features after SMOTE. A feature
+    contributes its weight times its distance from the mean of ``train``, and
+    nothing where it is null.  Rank 1 speaks most against the loan.  If
+    ``train`` lacks a class, nothing contributes and the probability is ``UNKNOWN``.
+    """
+    weights, intercept = [0.0] * len(FEATURE_COLUMNS), 0.0
+    means = [float(m or 0.0) for m in fit_standardizer(train, FEATURE_COLUMNS).means]
+    if train.select("status").distinct().count() == 2:
+        weights, intercept = linear_weights(materialize(neighbours.smote(imputed(train), keyed=True).drop("synthetic")), 1.0)
+    parts = []
+    for place, (name, weight, mean) in enumerate(zip(FEATURE_COLUMNS, weights, means)):
+        value = F.col(name).cast("double")
+        part = F.coalesce(F.lit(weight) * (value - F.lit(mean)), F.lit(0.0))
+        parts.append(F.struct((-part).alias("order"), F.lit(place).alias("place"), F.lit(name).alias("feature"), value.alias("value"), part.alias("contribution")))
+    usual = intercept + sum(w * m for w, m in zip(weights, means))
+    margin = F.aggregate("parts", F.lit(usual), lambda total, part: total + part["contribution"])
+    ranked = rows.select("loan_id", F.array_sort(F.array(*parts)).alias("parts")).select("loan_id", (1 / (1 + F.exp(-margin))).alias("predicted"), F.posexplode("parts").alias("at", "part"))
+    return ranked.select("loan_id", "part.feature", "part.value", "part.contribution", (F.col("at") + 1).alias("rank"), "predicted")

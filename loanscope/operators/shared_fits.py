@@ -246,6 +246,16 @@ def score_linear(folds: Folds, points: list[tuple[int, dict]], kernels: bool, ke
     return _scored(valid, score, key, label)
 
 
+def linear_weights(rows: DataFrame, cost: float, key: str = "loan_id", label: str = "status") -> tuple[list[float], float]:
+    """Weights and intercept of a logistic regression with equally heavy classes; ``cost`` is the inverse strength of its penalty."""
+    numbered, width = stacked([(0, rows)], key, label), len(rows.first().features)
+    model = LinearModel(0, [0], "logistic", np.array([cost]), np.array([1.0]), np.array([_balanced(numbered)[0]]), None)
+    found = fit_linear(numbered, [model], [width])[0]
+    # The margin of nothing is the intercept, that of one unit of a feature adds its weight.
+    margins = (model.inputs(np.vstack([np.zeros(width), np.eye(width)])) @ found.T)[:, 0]
+    return (margins[1:] - margins[0]).tolist(), float(margins[0])
+
+
 ACTIVATIONS: dict[str, tuple[Callable, Callable]] = {
     "identity": (lambda z: z, lambda a: np.ones_like(a)),
     "logistic": (lambda z: 1 / (1 + np.exp(-np.clip(z, -700, 700))), lambda a: a * (1 - a)),

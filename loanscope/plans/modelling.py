@@ -146,19 +146,29 @@ def regularized_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
     return _family(spark, data_dir, "regularized_boosting")
 
 
-def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean cross-validated AUC of every family in every variant."""
+def _compared(spark: SparkSession, data_dir: str) -> tuple[list[tuple], DataFrame]:
+    """Mean AUC of every family in every variant, and the saved results of their folds."""
     train = _training(spark, data_dir)
     rows, folds = [], []
     cache = tuning.FoldCache()
     for name, spec in models.MODELS.items():
         for variant, auc, _, _, ev in tuning.variant_rows(train, spec, FEATURE_COLUMNS, cache=cache):
             rows.append((name, variant, auc))
-            folds += [(name, variant, r["fold"], r["auc"], r["accuracy"]) for r in ev.folds]
+            folds += [(name, variant, r["fold"], models.mean_or([r["auc"]]), r["accuracy"], r["precision"]) for r in ev.folds]
     cache.release()
-    _save_rows(spark, "model_comparison_folds", folds,
-               "model string, variant string, fold int, roc_auc double, accuracy double")
-    return spark.createDataFrame(rows, "model string, variant string, roc_auc double")
+    schema = "model string, variant string, fold int, roc_auc double, accuracy double, precision double"
+    _save_rows(spark, "model_comparison_folds", folds, schema)
+    return rows, spark.createDataFrame(folds, schema)
+
+
+def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean cross-validated AUC of every family in every variant."""
+    return spark.createDataFrame(_compared(spark, data_dir)[0], "model string, variant string, roc_auc double")
+
+
+def fold_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """AUC, accuracy and precision of every family and variant on every fold behind ``model_comparison``."""
+    return _compared(spark, data_dir)[1]
 
 
 def tree_rules(spark: SparkSession, data_dir: str, max_depth: int = 5) -> DataFrame:
@@ -224,3 +234,9 @@ def later_loans_test(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = bank(spark, data_dir)
     years = cleaning.prepare_loans(tables.loan).select("loan_id", F.year("loan_date").alias("year"))
     return scoring.later_loans_test(features.history_cut_table(tables, True).join(years, "loan_id"))
+
+
+def decision_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature of each unlabelled loan raises or lowers its default probability."""
+    tables = bank(spark, data_dir)
+    return scoring.decision_reasons(materialize(features.training_table(tables)), features.scoring_table(tables))

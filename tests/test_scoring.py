@@ -87,3 +87,25 @@ def test_each_year_is_predicted_from_earlier_years(spark):
     assert found[1994].mean_predicted is None and found[1994].roc_auc is None and found[1996].roc_auc > 0.8
     earlier = {r.year: r for r in scoring.later_loans_test(loans.where("year < 1996")).collect()}
     assert math.isclose(earlier[1995].mean_predicted, found[1995].mean_predicted, rel_tol=1e-9) and earlier[1995].roc_auc == found[1995].roc_auc
+
+
+def test_reasons_add_up_to_the_prediction(spark):
+    loans = _loans(spark, 60, 15)
+    found = {}
+    for r in scoring.decision_reasons(loans, loans).collect():
+        found.setdefault(r.loan_id, []).append(r)
+    usual, slopes = [], {}
+    means = loans.agg(*[F.avg(c).alias(c) for c in FEATURE_COLUMNS]).first()
+    for rows in found.values():
+        rows.sort(key=lambda r: r.rank)
+        assert [r.rank for r in rows] == list(range(1, len(FEATURE_COLUMNS) + 1)) and {r.feature for r in rows} == set(FEATURE_COLUMNS)
+        order = [(-r.contribution, FEATURE_COLUMNS.index(r.feature)) for r in rows]
+        assert order == sorted(order) and len({r.predicted for r in rows}) == 1
+        usual.append(math.log(rows[0].predicted / (1 - rows[0].predicted)) - sum(r.contribution for r in rows))
+        for r in rows:
+            assert r.value is not None or r.contribution == 0
+            if r.value is not None:
+                slopes.setdefault(r.feature, []).append(r.contribution / (r.value - means[r.feature]))
+    assert np.ptp(usual) < 1e-5 and all(np.ptp(s) < 1e-6 for s in slopes.values())
+    assert slopes[FEATURE_COLUMNS[0]][0] == max(s[0] for s in slopes.values())
+    assert {r.predicted for r in scoring.decision_reasons(loans.where("status = 0"), loans).collect()} == {scoring.UNKNOWN}
