@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from loanscope.operators import cleaning
 from loanscope.plans import preparation as jobs
 from loanscope.plans import preparation_sql as sql
 from tests.conftest import assert_same_rows, duck
@@ -41,3 +42,11 @@ def test_matches_sql(spark, request, folder, name, statement):
     data_dir = request.getfixturevalue(folder)
     result = getattr(jobs, name)(spark, data_dir)
     assert_same_rows(result, duck(data_dir, statement))
+
+
+def test_repeats_are_removed_only_after_rows_are_dealt_out(spark):
+    raw = spark.createDataFrame([(1, 7), (1, 7), (1, 8), (None, 7), (None, 7)], "trans_id long, account_id long")
+    rows = cleaning.distinct_rows(raw)
+    assert sorted(rows.collect(), key=str) == sorted(raw.distinct().collect(), key=str)
+    before_exchange = rows._jdf.queryExecution().sparkPlan().toString().split("Exchange")[-1]
+    assert "hashpartitioning" in before_exchange and "Aggregate" not in before_exchange
