@@ -121,3 +121,17 @@ def test_approx_describe_within_rank_error(spark, sf001):
             lo = min(max(math.floor((p - 0.01) * n), 1), n)
             hi = min(max(math.ceil((p + 0.01) * n), 1), n)
             assert values[lo - 1] <= got[col][name] <= values[hi - 1]
+
+
+def test_knn_join_passes_on_only_the_nearest_of_each_block(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 40)
+    rows = [(i, [float(i % 7), float(i % 3)]) for i in range(200)]  # many equal distances
+    q = spark.createDataFrame(rows, "qid long, qvec array<double>")
+    r = spark.createDataFrame(rows, "rid long, rvec array<double>")
+    vectors = np.array([v for _, v in rows])
+    at, near, _ = neighbours._nearest(vectors, vectors, 4, None)
+    assert np.bincount(at).tolist() == [4] * 200
+    got = {(x.qid, x.rank): x.rid for x in neighbours.knn_join(q, r, 4).collect()}
+    for i, v in rows:
+        want = [j for _, j in sorted((math.dist(v, w), j) for j, w in rows)[:4]]
+        assert [got[i, k] for k in range(1, 5)] == want == near[at == i].tolist()
