@@ -35,3 +35,8 @@ def test_passes_depend_on_rounds_and_depth_only(spark, monkeypatch):
     points = [(k, {**models.GRADIENT_BOOSTING.fixed, **p, "rounds": min(p["rounds"], 4)}) for k, p in enumerate(models.GRADIENT_BOOSTING.grid)]
     models.shared_scores(models.GRADIENT_BOOSTING, _folds(spark), points)
     assert len(passes) == 4 * 3
+
+
+def test_bins_end_halfway_between_values(spark):
+    rows = spark.createDataFrame([(0, [1.0, 5.0]), (0, [2.0, 5.0]), (0, [4.0, 5.0])], "fold int, features array<double>")
+    assert [list(at) for at in boosting.bin_limits(rows)[0]] == [[1.5, 3.0], []]
