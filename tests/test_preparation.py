@@ -50,3 +50,10 @@ def test_repeats_are_removed_only_after_rows_are_dealt_out(spark):
     assert sorted(rows.collect(), key=str) == sorted(raw.distinct().collect(), key=str)
     before_exchange = rows._jdf.queryExecution().sparkPlan().toString().split("Exchange")[-1]
     assert "hashpartitioning" in before_exchange and "Aggregate" not in before_exchange
+
+
+def test_parts_stay_small_when_transactions_grow(spark, monkeypatch):
+    monkeypatch.setattr(cleaning, "ROWS_A_PART", 50)
+    raw = spark.range(1_000).selectExpr("id % 900 AS trans_id", "id % 900 % 3 AS account_id")
+    sizes = cleaning.distinct_rows(raw).rdd.glom().map(len).collect()
+    assert sum(sizes) == 900 and len(sizes) == 21 and max(sizes) < 900
