@@ -42,7 +42,8 @@ def predicted_defaults(train: DataFrame, rows: DataFrame) -> tuple[DataFrame, li
     over = materialize(neighbours.smote(imputed(train), keyed=True).drop("synthetic"))
     chosen = [s[1] for s in rules.forward_selection(selection_folds(over), FEATURE_COLUMNS)]
     pick = F.array(*[F.col("features")[FEATURE_COLUMNS.index(name)] for name in chosen])
-    target = imputed(train, rows).withColumns({"status": F.lit(0), "features": pick})
+    # Saved first: the fit gathers these rows in few tasks, which must not do the work of preparing them too.
+    target = materialize(imputed(train, rows).withColumns({"status": F.lit(0), "features": pick}))
     scored = models.fit_and_score(SCORING_MODEL, over.withColumn("features", pick), target, [(0, SCORING_MODEL.grid[0])])
     return scored.select("loan_id", F.col("score").alias("predicted")), chosen
 

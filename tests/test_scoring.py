@@ -35,6 +35,15 @@ def test_no_loan_is_judged_by_a_model_that_saw_it(spark, monkeypatch):
     assert sorted(r.loan_id for r in found) == list(range(41)) and not any(r.predicted for r in found)
 
 
+def test_loans_are_prepared_before_the_fit_gathers_them(spark, monkeypatch):
+    seen = {}
+    monkeypatch.setattr(scoring.rules, "forward_selection", lambda folds, names: [(1, names[0], 1.0, 1.0)])
+    monkeypatch.setattr(scoring.models, "fit_and_score", lambda spec, train, rows, points: seen.setdefault("rows", rows).withColumn("score", F.lit(0.5)))
+    loans = _loans(spark, 12, 6)
+    scoring.predicted_defaults(loans, loans.groupBy(*loans.columns).count())
+    assert "Aggregate" not in seen["rows"]._jdf.queryExecution().sparkPlan().toString()
+
+
 def test_held_out_predictions_tell_defaults(spark):
     found = scoring.held_out_predictions(_loans(spark, 60, 15), 3).collect()
     assert all(0 <= r.predicted <= 1 for r in found)
