@@ -87,3 +87,20 @@ def test_few_defaults_leave_nothing_to_tune(spark, name):
     df = spark.createDataFrame([(k, int(k < 3), *map(float, rng.normal(size=2) + (k < 3))) for k in range(13)], "loan_id long, status int, a double, b double")
     found = tuning.tune_and_evaluate(df, models.MODELS[name], "none", ["a", "b"])
     assert found.params == models.MODELS[name].grid[0] and len(found.folds) == 2 and 0 <= found.mean("auc") <= 1
+
+
+def test_a_step_that_is_far_too_long_costs_one_pass(monkeypatch):
+    rng = np.random.default_rng(5)
+    rows, label = rng.normal(size=(200, 12)), (np.arange(200) % 5 == 0).astype(float)
+    mapping = shared_fits.Kernel.fitted(rows[:50], "poly", 1.0, 7)
+    model = shared_fits.LinearModel(0, [0], "hinge", np.ones(1), np.ones(1), np.ones((1, 2)), mapping)
+    monkeypatch.setattr(shared_fits, "summed", lambda _, part: part(0, (rows, label, label > 1)))
+
+    def objective(passes: int) -> float:
+        monkeypatch.setattr(shared_fits, "NEWTON_STEPS", passes)
+        at = shared_fits.fit_linear(None, [model], [mapping.width])[0][0]
+        side = 2 * label - 1
+        return (np.maximum(1 - side * (model.inputs(rows) @ at), 0) ** 2).sum() + (at[:-1] ** 2).sum() / 2
+
+    reached = [objective(passes) for passes in range(1, 12)]
+    assert all(later < earlier for earlier, later in zip(reached, reached[2:]))
