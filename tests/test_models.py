@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import threading
 
 import numpy as np
 import pytest
@@ -129,3 +130,15 @@ def test_pca_matches_numpy(spark):
             top[:, c] *= -1
     assert np.allclose(got, z @ top, atol=1e-9)
     assert abs(np.corrcoef(got.T)[0, 1]) < 1e-9
+
+
+def test_variants_are_tuned_side_by_side(monkeypatch):
+    together = threading.Barrier(len(tuning.VARIANTS), timeout=10)
+
+    def evaluate(train, spec, variant, *_, **__):
+        together.wait()
+        return tuning.Evaluation({"variant": variant}, [])
+
+    monkeypatch.setattr(tuning, "tune_and_evaluate", evaluate)
+    monkeypatch.setattr(tuning.FoldCache, "split", lambda *_: None)
+    assert [r[0] for r in tuning.variant_rows(None, models.MODELS["naive_bayes"], [])] == list(tuning.VARIANTS)
