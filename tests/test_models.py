@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import math
 import threading
+import time
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from loanscope.operators import metrics, models, rules, segments, tuning
+from loanscope.plans import modelling
 
 
 def _planted(spark, n=60, signal=True, seed=3):
@@ -142,3 +144,26 @@ def test_variants_are_tuned_side_by_side(monkeypatch):
     monkeypatch.setattr(tuning, "tune_and_evaluate", evaluate)
     monkeypatch.setattr(tuning.FoldCache, "split", lambda *_: None)
     assert [r[0] for r in tuning.variant_rows(None, models.MODELS["naive_bayes"], [])] == list(tuning.VARIANTS)
+
+
+def test_families_are_compared_side_by_side(spark, monkeypatch):
+    together = threading.Barrier(len(models.MODELS), timeout=10)
+
+    def evaluate(train, spec, features, cache):
+        together.wait()
+        fold = {"fold": 0, "auc": 0.75, "accuracy": 0.5, "precision": 0.0}
+        return [(v, 0.75, 0.5, "{}", tuning.Evaluation({}, [fold])) for v in tuning.VARIANTS]
+
+    monkeypatch.setattr(modelling, "_training", lambda *_: None)
+    monkeypatch.setattr(modelling, "_save_rows", lambda *_: None)
+    monkeypatch.setattr(tuning, "variant_rows", evaluate)
+    found = [(r.model, r.variant) for r in modelling.fold_results(spark, "").collect()]
+    assert found == [(m, v) for m in models.MODELS for v in tuning.VARIANTS]
+
+
+def test_folds_asked_for_side_by_side_are_prepared_once(monkeypatch):
+    made = []
+    monkeypatch.setattr(tuning, "make_folds", lambda *_, **__: (time.sleep(0.2), made.append(1), [])[-1])
+    cache = tuning.FoldCache()
+    models.run_parallel([lambda: cache.folds("tune", None, [], True, "none", 0, "loan_id", "status")] * 4, 4)
+    assert made == [1]
